@@ -13,7 +13,7 @@ def parse_date_lenient(text: Column) -> Column:
     """ISO day text to a date; anything else, or an impossible day, gives null."""
     return F.when(
         text.rlike(STORED_DATE_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
 
 
