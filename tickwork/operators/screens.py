@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Relative size below which a difference of two price-scale averages is taken
+# as zero: window sums in different orders differ by a few units in the last
+# place, and a sign test on such noise would report crossings that do not exist.
+TIE_TOLERANCE = 1e-9
+
+
+def snapped_difference(a: Column, b: Column) -> Column:
+    """``a - b``, or exactly 0 when the two agree to ``TIE_TOLERANCE`` relative."""
+    diff = a - b
+    scale = F.greatest(F.abs(a), F.abs(b))
+    return F.when(F.abs(diff) <= F.lit(TIE_TOLERANCE) * scale, F.lit(0.0)).otherwise(diff)
+
 
 def return_rank_by_date(returns: DataFrame) -> DataFrame:
     """Rank symbols by daily return on each date (descending, ties by symbol).
@@ -39,7 +51,7 @@ def ma_crossovers(mas: DataFrame, fast: str = "ma_10", slow: str = "ma_50") -> D
     ``down`` when it goes from >= 0 to < 0.
     """
     both = mas.where(F.col(fast).isNotNull() & F.col(slow).isNotNull())
-    gap = F.col(fast) - F.col(slow)
+    gap = snapped_difference(F.col(fast), F.col(slow))
     w = Window.partitionBy("symbol").orderBy("date")
     staged = both.select("symbol", "date", fast, slow, gap.alias("_gap"), F.lag(gap).over(w).alias("_prev"))
     direction = F.when((F.col("_prev") <= 0) & (F.col("_gap") > 0), F.lit("up")).when(
@@ -53,9 +65,9 @@ def ma_crossovers(mas: DataFrame, fast: str = "ma_10", slow: str = "ma_50") -> D
 
 def bollinger_breakouts(bands: DataFrame) -> DataFrame:
     """Bars closing strictly above the upper band or below the lower band."""
-    side = F.when(F.col("close") > F.col("bb_upper"), F.lit("above")).when(
-        F.col("close") < F.col("bb_lower"), F.lit("below")
-    )
+    above = snapped_difference(F.col("close"), F.col("bb_upper"))
+    below = snapped_difference(F.col("close"), F.col("bb_lower"))
+    side = F.when(above > 0, F.lit("above")).when(below < 0, F.lit("below"))
     return (
         bands.select("symbol", "date", "close", "bb_upper", "bb_lower", side.alias("side"))
         .where(F.col("side").isNotNull())
