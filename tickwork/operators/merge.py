@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tickwork.schema import BAR_COLUMNS
 
 STORED, LANDED = "stored", "landed"
-_VALUE = F.struct("open", "high", "low", "close", "volume", "source")
+
+
+def _value() -> Column:
+    return F.struct("open", "high", "low", "close", "volume", "source")
 
 
 def _tagged(stored: DataFrame, delivered: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -43,7 +46,7 @@ def merge_bars(stored: DataFrame, delivered: DataFrame, order_cols: list[str], k
     return (
         _tagged(stored, delivered, order_cols)
         .groupBy("symbol", "date")
-        .agg(pick(_VALUE, _order_key(order_cols)).alias("_bar"))
+        .agg(pick(_value(), _order_key(order_cols)).alias("_bar"))
         .select("symbol", "date", "_bar.*")
     )
 
