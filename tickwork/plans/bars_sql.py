@@ -63,15 +63,15 @@ FROM ({LOADED_BARS_SQL})
 """
 
 
-def _indicators_sql(where: str) -> str:
-    """All derived columns over complete bars matching ``where``, smoothers by recursion."""
+def indicators_sql(where: str, source: str = LOADED_BARS_SQL) -> str:
+    """All derived columns over complete bars of ``source`` matching ``where``, smoothers by recursion."""
     return f"""
 WITH RECURSIVE
 base AS (
   SELECT *,
          row_number() OVER w AS t,
          lag(close) OVER w AS prev
-  FROM ({LOADED_BARS_SQL})
+  FROM ({source})
   WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND ({where})
   WINDOW w AS (PARTITION BY symbol ORDER BY date)
 ),
@@ -149,7 +149,7 @@ FROM joined
 
 
 # Every derived column over all complete bars, no date filter.
-INDICATORS_SQL = _indicators_sql("TRUE")
+INDICATORS_SQL = indicators_sql("TRUE")
 
 DAILY_RETURNS_SQL = f"SELECT symbol, date, returns, log_returns FROM ({INDICATORS_SQL})"
 RSI_14_SQL = f"SELECT symbol, date, rsi_14 FROM ({INDICATORS_SQL})"
@@ -167,14 +167,14 @@ SELECT symbol, date, close_lag_1, return_lag_1, volume_lag_1, close_lag_2, retur
 
 # Complete feature rows with the date filter applied before every indicator.
 FEATURE_TABLE_SQL = f"""
-SELECT * FROM ({_indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2025-06-30'")})
+SELECT * FROM ({indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2025-06-30'")})
 WHERE COLUMNS(*) IS NOT NULL
 """
 
 LATEST_FEATURES_PER_SYMBOL_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM (
-    SELECT * FROM ({_indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2027-01-08'")})
+    SELECT * FROM ({indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2027-01-08'")})
     WHERE COLUMNS(*) IS NOT NULL))
 WHERE rn = 1
 """

@@ -6,7 +6,7 @@ job's result in plain SQL as an independent check of the Spark plans.
 
 from __future__ import annotations
 
-from tickwork.plans.bars_sql import LOADED_BARS_SQL
+from tickwork.plans.bars_sql import LOADED_BARS_SQL, indicators_sql
 
 # Landed deliveries as typed daily bars, one row per (batch_id, seq).
 TYPED_LANDED_SQL = """
@@ -244,3 +244,20 @@ UNION ALL
 SELECT * FROM ({LOADED_BARS_SQL}) b
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.symbol = b.symbol AND f.date = b.date)
 """
+
+REFRESH_INCREMENTAL_STREAM_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume FROM ({MERGE_KEEP_LAST_SQL})
+"""
+
+REFRESH_SNAPSHOT_STREAM_SQL = REFRESH_SNAPSHOT_SQL
+
+FEATURE_TABLE_STREAM_SQL = f"""
+SELECT * FROM ({indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2027-01-08'", REFRESH_INCREMENTAL_STREAM_SQL)})
+WHERE COLUMNS(*) IS NOT NULL
+"""
+
+DELIVERY_COUNTS_BY_DAY_SQL = """
+SELECT landed_at::DATE AS landed_day, symbol, count(DISTINCT batch_id) AS deliveries,
+       count(DISTINCT (batch_id, seq)) AS bar_rows, min(ts::DATE) AS oldest_bar
+FROM landed_bars GROUP BY 1, 2
+"""
