@@ -53,7 +53,12 @@ def compare(spark_df, con, sql, keys=None):
     assert [c.lower() for c in want_cols] == [c.lower() for c in cols], (want_cols, cols)
     want = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert len(got) == len(want), (len(got), len(want))
-    idx = [cols.index(k) for k in keys] if keys else list(range(len(cols)))
+    if keys:
+        idx = [cols.index(k) for k in keys]
+    else:
+        kinds = [f.dataType.typeName() for f in spark_df.schema.fields]
+        idx = [i for i, k in enumerate(kinds) if k not in ("double", "float")]
+        idx += [i for i, k in enumerate(kinds) if k in ("double", "float")]
     got.sort(key=lambda r: _key([r[i] for i in idx]))
     want.sort(key=lambda r: _key([r[i] for i in idx]))
     for g, w in zip(got, want):

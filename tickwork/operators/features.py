@@ -38,3 +38,25 @@ def latest_row_per_symbol(df: DataFrame, order_col: str = "date") -> DataFrame:
         .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
         .select("symbol", "_row.*")
     )
+
+
+def extend_feature_table(existing: DataFrame, bars: DataFrame, start: str = FEATURE_START, end: str = FEATURE_END) -> DataFrame:
+    """Feature rows dated after each symbol's last row in ``existing``.
+
+    Symbols absent from ``existing`` get all their rows. Only symbols with
+    bars after their last feature row are recomputed, over their whole
+    history (the smoothers start at the first bar), so the new rows equal a
+    full recompute and earlier rows are never touched.
+    """
+    last = existing.groupBy("symbol").agg(F.max("date").alias("_last"))
+    floor = F.date_sub(F.lit(start).cast("date"), 1)
+    cutoff = F.coalesce(F.col("_last"), floor)
+    pending = (
+        bars.join(last, "symbol", "left")
+        .where(F.col("date") > cutoff)
+        .select("symbol")
+        .distinct()
+    )
+    touched = bars.join(pending, "symbol", "left_semi")
+    rows = feature_table(touched, start, end).join(last, "symbol", "left")
+    return rows.where(F.col("date") > cutoff).select(*FEATURE_TABLE_COLUMNS)

@@ -146,3 +146,14 @@ def stale_symbols(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-08
 def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     exceptions = read_table(spark, tables_dir, "session_exceptions")
     return coverage.symbol_coverage(loaded_bars(spark, tables_dir), exceptions, SESSION_START, SESSION_END)
+
+
+def bar_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the loaded store as per-symbol CSV folders and return the lines written."""
+    from tickwork.sources.bar_csv import exported_lines, write_bar_csv
+    from tickwork.sources.store import run_folder, table_path
+
+    bars = loaded_bars(spark, tables_dir)
+    path = table_path(run_folder(bars, "bar_csv_export"), "csv")
+    write_bar_csv(bars, path)
+    return exported_lines(spark, path)

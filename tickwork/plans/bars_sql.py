@@ -256,3 +256,9 @@ SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars
        count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS null_price_bars
 FROM b GROUP BY symbol
 """
+
+BAR_CSV_EXPORT_SQL = f"""
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY date)::INT AS line,
+       strftime(date, '%Y-%m-%d') AS date_text, open, high, low, close, volume
+FROM ({LOADED_BARS_SQL})
+"""

@@ -261,3 +261,8 @@ SELECT landed_at::DATE AS landed_day, symbol, count(DISTINCT batch_id) AS delive
        count(DISTINCT (batch_id, seq)) AS bar_rows, min(ts::DATE) AS oldest_bar
 FROM landed_bars GROUP BY 1, 2
 """
+
+NIGHTLY_REFRESH_FEATURES_SQL = f"""
+SELECT * FROM ({indicators_sql("date BETWEEN DATE '2001-01-01' AND DATE '2027-01-08'", REFRESH_INCREMENTAL_SQL)})
+WHERE COLUMNS(*) IS NOT NULL AND symbol IN (SELECT symbol FROM ({ADDITIONS_SQL}))
+"""
