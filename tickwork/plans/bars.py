@@ -22,9 +22,12 @@ SESSION_END = "2027-01-08"
 SCREEN_END = "2027-01-08"
 
 
-def loaded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed bars, one per (symbol, date), from the stored history."""
-    return history.load_history(read_table(spark, tables_dir, "stored_bars"))
+def loaded_bars(spark: SparkSession, tables_dir: str, by_symbol: bool = False) -> DataFrame:
+    """Typed bars, one per (symbol, date), from the stored history.
+
+    ``by_symbol`` clusters them by symbol, for jobs that window per symbol.
+    """
+    return history.load_history(read_table(spark, tables_dir, "stored_bars"), by_symbol)
 
 
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All derived columns over complete bars, no date filter; callers project."""
-    return add_indicators(history.complete_bars(loaded_bars(spark, tables_dir)))
+    return add_indicators(history.complete_bars(loaded_bars(spark, tables_dir, by_symbol=True)))
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +99,11 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_features(loaded_bars(spark, tables_dir))
+    return build_features(loaded_bars(spark, tables_dir, by_symbol=True))
 
 
 def latest_features_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = build_features(loaded_bars(spark, tables_dir), FEATURE_START, SCREEN_END)
+    features = build_features(loaded_bars(spark, tables_dir, by_symbol=True), FEATURE_START, SCREEN_END)
     return latest_row_per_symbol(features)
 
 
@@ -122,7 +125,7 @@ def bollinger_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_end_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screens.month_end_closes(loaded_bars(spark, tables_dir))
+    return screens.month_end_closes(loaded_bars(spark, tables_dir, by_symbol=True))
 
 
 def return_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
