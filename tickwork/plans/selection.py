@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.operators import forest, sampling
+from tickwork.operators import forest, group_forest, sampling
 from tickwork.plans.bars import feature_table
 from tickwork.schema import PREDICTORS, TARGET
 from tickwork.sources.store import run_folder, table_path, write_table
@@ -29,6 +29,8 @@ SEED = 42
 # Learned forest settings: 100 bootstrapped trees, every predictor tried at each split.
 NUM_TREES = 100
 MAX_DEPTH = 6
+# A symbol gets its own forest only with at least this many feature rows.
+MIN_SYMBOL_ROWS = 50
 
 
 def _given(spark: SparkSession, tables_dir: str) -> forest.LeafTable:
@@ -140,5 +142,24 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced"))
 
 
+def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the predictors separately for each symbol, under a forest of its own.
+
+    Symbols never share a model, so price level across symbols cannot drive
+    the ranking. The feature rows are written first; each symbol then trains,
+    attributes and scores in one task (see :mod:`tickwork.operators.group_forest`),
+    and the rankings are saved beside them. Symbols with fewer than
+    ``MIN_SYMBOL_ROWS`` feature rows get no ranking.
+    """
+    features = feature_table(spark, tables_dir)
+    run_dir = run_folder(features, "feature_ranking_per_symbol")
+    rows = write_table(features, table_path(run_dir, "features"))
+    importance = group_forest.importance_by_group(
+        rows, "symbol", PREDICTORS, TARGET, NUM_TREES, MAX_DEPTH, SEED, MIN_SYMBOL_ROWS
+    )
+    ranking = group_forest.rank_within_groups(importance, "symbol")
+    return write_table(ranking, table_path(run_dir, "ranking"))
+
+
 def load_model(path: str) -> RandomForestRegressionModel:
     return RandomForestRegressionModel.load(path)
