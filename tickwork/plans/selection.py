@@ -46,7 +46,7 @@ def shap_values_given_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shap_importance_given_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forest.shap_importance(shap_values_given_forest(spark, tables_dir), PREDICTORS)
+    return forest.shap_importance_of_rows(feature_table(spark, tables_dir), _given(spark, tables_dir), PREDICTORS)
 
 
 def top_features_given_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +94,9 @@ def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, max_depth: int =
         featureSubsetStrategy="all",
         bootstrap=True,
         seed=seed,
+        # Keep each row's node per tree between passes (checkpointed every
+        # ten passes) instead of walking every tree again on each level.
+        cacheNodeIds=True,
     )
     return learner.fit(assembled(features))
 
@@ -128,7 +131,7 @@ def forest_predictions_learned(spark: SparkSession, tables_dir: str) -> DataFram
 def feature_ranking_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, model_path = trained_forest(spark, tables_dir, "feature_ranking_learned")
     table = saved_leaf_table(spark, model_path)
-    importance = forest.shap_importance(forest.shap_values(rows, table, PREDICTORS, KEYS), PREDICTORS)
+    importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     return forest.rank_features(importance)
 
 
@@ -136,7 +139,7 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, attribute, rank, and keep the top 20 predictors plus close; writes both tables."""
     rows, _, model_path = trained_forest(spark, tables_dir, "select_features")
     table = saved_leaf_table(spark, model_path)
-    importance = forest.shap_importance(forest.shap_values(rows, table, PREDICTORS, KEYS), PREDICTORS)
+    importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     run_dir = os.path.dirname(model_path)
     ranking = write_table(forest.rank_features(importance), table_path(run_dir, "ranking"))
     return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced"))
