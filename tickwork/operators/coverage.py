@@ -45,27 +45,27 @@ def day_index(exceptions: DataFrame, start: str, end: str) -> DataFrame:
 def _with_ordinals(rows: DataFrame, index: DataFrame, start: str, end: str, date_col: str, prefix: str) -> DataFrame:
     """Attach ``<prefix>floor`` and ``<prefix>is_session`` for ``date_col``.
 
-    Days before the range have no session on or before them; days after it
-    have all of them.
+    Each row joins the index on its day clamped into ``[start, end]``, so a day
+    after the range meets the last index row (all sessions on or before it)
+    and a day before the range is given no session on or before it.
     """
-    total = index.agg(F.coalesce(F.max("floor_ord"), F.lit(0)).alias(f"{prefix}total"))
-    renamed = index.select(
-        F.col("date").alias(date_col),
-        F.col("is_session").alias(f"{prefix}is_session"),
-        F.col("floor_ord").alias(f"{prefix}floor"),
-    )
-    joined = rows.join(F.broadcast(renamed), date_col, "left").crossJoin(F.broadcast(total))
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    floor = F.coalesce(
-        F.col(f"{prefix}floor"),
-        F.when(F.col(date_col) < F.lit(first), F.lit(0)).when(
-            F.col(date_col) > F.lit(last), F.col(f"{prefix}total")
-        ),
+    day = F.col(date_col)
+    key = f"{prefix}key"
+    renamed = index.select(
+        F.col("date").alias(key),
+        F.col("is_session").alias(f"{prefix}idx_session"),
+        F.col("floor_ord").alias(f"{prefix}idx_floor"),
     )
-    return (
-        joined.withColumn(f"{prefix}floor", floor)
-        .withColumn(f"{prefix}is_session", F.coalesce(F.col(f"{prefix}is_session"), F.lit(False)))
-        .drop(f"{prefix}total")
+    clamped = rows.withColumn(key, F.least(F.greatest(day, F.lit(first)), F.lit(last)))
+    joined = clamped.join(F.broadcast(renamed), key, "left")
+    inside = (day >= F.lit(first)) & (day <= F.lit(last))
+    floor = F.when(day < F.lit(first), F.lit(0)).otherwise(F.coalesce(F.col(f"{prefix}idx_floor"), F.lit(0)))
+    is_session = F.when(inside, F.coalesce(F.col(f"{prefix}idx_session"), F.lit(False))).otherwise(F.lit(False))
+    return joined.select(
+        *rows.columns,
+        floor.alias(f"{prefix}floor"),
+        is_session.alias(f"{prefix}is_session"),
     )
 
 
@@ -104,15 +104,11 @@ def stale_symbols(bars: DataFrame, exceptions: DataFrame, as_of: str, limit: int
     index = day_index(exceptions, start, end)
     last = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
     with_ord = _with_ordinals(last, index, start, end, "last_date", "_")
-    as_of_floor = _with_ordinals(
-        exceptions.sparkSession.range(1).select(F.lit(dt.date.fromisoformat(as_of)).alias("as_of")),
-        index, start, end, "as_of", "_a",
-    ).select("_afloor")
+    with_ref = with_ord.withColumn("_as_of", F.lit(dt.date.fromisoformat(as_of)))
+    both = _with_ordinals(with_ref, index, start, end, "_as_of", "_a")
     behind = F.greatest(F.col("_afloor") - F.col("_floor"), F.lit(0)).cast("bigint")
-    return (
-        with_ord.crossJoin(F.broadcast(as_of_floor))
-        .select("symbol", "last_date", behind.alias("sessions_behind"))
-        .where(F.col("sessions_behind") > limit)
+    return both.select("symbol", "last_date", behind.alias("sessions_behind")).where(
+        F.col("sessions_behind") > limit
     )
 
 
