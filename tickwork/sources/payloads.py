@@ -10,7 +10,7 @@ however many belong to one symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.functions.dates import nan_to_null
@@ -26,6 +26,9 @@ VENDOR_FIELDS = {
     "volume": "5. volume",
 }
 BODY_SCHEMA = f"struct<`{SERIES_MEMBER}`: map<string, map<string, string>>>"
+META_SCHEMA = "struct<`Meta Data`: map<string, string>>"
+# Member of the vendor's meta data object that names the ticker.
+META_SYMBOL = "2. Symbol"
 DAY_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 ACCEPTED, BAD_STATUS, NO_SERIES = "accepted", "bad_status", "no_series"
@@ -126,3 +129,25 @@ def response_outcomes_by_day(responses: DataFrame) -> DataFrame:
     return verdicts.groupBy(F.to_date("fetched_at").alias("fetched_day"), outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("responses"), F.count_distinct("symbol").alias("symbols")
     )
+
+
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed bare response bodies, one file per response, as response rows.
+
+    Each file is read whole as one text value, so a body of any size stays
+    one row, and files spread over tasks. The columns match the responses
+    table: ``response_id`` is a 64-bit hash of the file path, ``symbol`` the
+    ticker the body's meta data names (null when it names none),
+    ``fetched_at`` the file's
+    modification time and ``status`` 200, since only completed requests leave
+    a body behind.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    meta = F.from_json(F.col("value"), META_SCHEMA).getField("Meta Data")
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.upper(F.trim(meta.getItem(META_SYMBOL))).alias("symbol"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.col("value").alias("body"),
+    )
