@@ -25,24 +25,19 @@ def typed_history_rows(stored: DataFrame) -> DataFrame:
     )
 
 
-def load_history(stored: DataFrame, by_symbol: bool = False) -> DataFrame:
+def load_history(stored: DataFrame) -> DataFrame:
     """One bar per (symbol, date) from the stored history rows.
 
     Rows whose date text is not a real ISO day are dropped. When several rows
     remain for a day, the one with the greatest (close, high, low, open, volume)
     wins, null lowest, so exact repeats collapse and the choice does not depend
-    on row order. The aggregate combines map-side, so a group of many copies is
-    reduced before it is shuffled.
-
-    With ``by_symbol`` the rows are hash-partitioned by symbol before the
-    de-duplication instead: the aggregate is then satisfied by that single
-    exchange, and so are the per-symbol windows that follow, which saves a
-    whole shuffle for the indicator jobs. A symbol's history is bounded by its
-    sessions, so no partition grows with the number of symbols.
+    on row order. The aggregate is keyed by (symbol, date) and combines
+    map-side, so copies are reduced before the shuffle and even a symbol whose
+    copies fill a large share of the table spreads over its days. Jobs that
+    window per symbol shuffle the de-duplicated bars by symbol afterwards; a
+    symbol then holds at most one bar per day.
     """
     typed = typed_history_rows(stored).where(F.col("date").isNotNull())
-    if by_symbol:
-        typed = typed.repartition("symbol")
     rank = F.struct("close", "high", "low", "open", "volume")
     bar = F.struct("open", "high", "low", "close", "volume")
     return (
