@@ -157,3 +157,20 @@ def bar_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(run_folder(bars, "bar_csv_export"), "csv")
     write_bar_csv(bars, path)
     return exported_lines(spark, path)
+
+
+def feature_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the feature table as per-symbol CSV and return the lines written.
+
+    Each symbol gets one file with a ``Date``-first header (bar fields
+    capitalised, features under their own names) and ascending dates, the
+    layout downstream model code reads. The export location is overwritten as
+    a whole.
+    """
+    from tickwork.sources.bar_csv import csv_lines, write_symbol_csv
+    from tickwork.sources.store import run_folder, table_path
+
+    features = feature_table(spark, tables_dir)
+    path = table_path(run_folder(features, "feature_csv_export"), "csv")
+    write_symbol_csv(features, path)
+    return csv_lines(spark, path, features.schema)

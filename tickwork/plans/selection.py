@@ -135,14 +135,24 @@ def feature_ranking_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.rank_features(importance)
 
 
-def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, attribute, rank, and keep the top 20 predictors plus close; writes both tables."""
-    rows, _, model_path = trained_forest(spark, tables_dir, "select_features")
+def run_selection(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
+    """Train, attribute, rank, and keep the top 20 predictors plus close.
+
+    Writes the ranking and the reduced table into the run folder; returns the
+    reduced table read back and the run folder.
+    """
+    rows, _, model_path = trained_forest(spark, tables_dir, job)
     table = saved_leaf_table(spark, model_path)
     importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     run_dir = os.path.dirname(model_path)
     ranking = write_table(forest.rank_features(importance), table_path(run_dir, "ranking"))
-    return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced"))
+    return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced")), run_dir
+
+
+def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reduced feature table: keys, the 20 most important predictors in rank order, close."""
+    reduced, _ = run_selection(spark, tables_dir, "select_features")
+    return reduced
 
 
 def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,5 +174,19 @@ def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFram
     return write_table(ranking, table_path(run_dir, "ranking"))
 
 
+def reduced_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the selection and export its reduced table as per-symbol CSV; returns the lines written.
+
+    The header is ``Date``, the chosen predictors in rank order, then
+    ``Close``; dates ascend within each symbol's file.
+    """
+    from tickwork.sources.bar_csv import csv_lines, write_symbol_csv
+
+    reduced, run_dir = run_selection(spark, tables_dir, "reduced_csv_export")
+    path = table_path(run_dir, "csv")
+    write_symbol_csv(reduced, path)
+    return csv_lines(spark, path, reduced.schema)
+
+
 def load_model(path: str) -> RandomForestRegressionModel:
     return RandomForestRegressionModel.load(path)
