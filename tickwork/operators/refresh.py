@@ -95,10 +95,15 @@ def newest_per_day(rows: DataFrame) -> DataFrame:
 def incremental_additions(
     bars: DataFrame, typed_landed: DataFrame, requests: DataFrame, exceptions: DataFrame
 ) -> DataFrame:
-    """Bars an incremental refresh appends: the newest fetched row per new (symbol, date)."""
+    """Bars an incremental refresh appends: the newest fetched row per new (symbol, date).
+
+    Whether a row is fetched depends only on its (symbol, date), so the newest
+    delivery per day is chosen first, with a map-side partial aggregate that
+    collapses a heavily re-delivered symbol before any shuffle; the range join
+    then sees one row per (symbol, date).
+    """
     windows = symbol_windows(fetch_windows(requests, exceptions, bars))
-    fetched = join_rows_in_windows(windows, typed_landed)
-    return newest_per_day(fetched).select(*BAR_COLUMNS)
+    return join_rows_in_windows(windows, newest_per_day(typed_landed)).select(*BAR_COLUMNS)
 
 
 def refresh_incremental(bars: DataFrame, additions: DataFrame) -> DataFrame:
@@ -134,10 +139,11 @@ def request_outcomes(
     req = normalised_requests(requests)
     gated = full_day_gate(requests, exceptions).select("request_id", F.lit(True).alias("_pass"))
     windows = fetch_windows(requests, exceptions, bars)
+    landed_days = typed_landed.select("symbol", "date").distinct()
     fetched_days = (
-        join_rows_in_windows(windows.select("request_id", "symbol", "fetch_start", "fetch_end"), typed_landed)
+        join_rows_in_windows(windows.select("request_id", "symbol", "fetch_start", "fetch_end"), landed_days)
         .groupBy("request_id")
-        .agg(F.count_distinct("date").alias("_days"))
+        .agg(F.count(F.lit(1)).alias("_days"))
     )
     outcome = (
         F.when(F.col("_pass").isNull(), F.lit("gated"))
