@@ -149,6 +149,24 @@ def run_selection(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataF
     return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced")), run_dir
 
 
+def shap_values_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-row Shapley attributions under the forest trained on all feature rows.
+
+    One row per (feature row, predictor): symbol, date, feature, value, phi;
+    the attributions of a row sum to its prediction minus the forest's base
+    value. The trained forest is saved beside the attributions.
+    """
+    rows, _, model_path = trained_forest(spark, tables_dir, "shap_values_learned")
+    values = forest.shap_values(rows, saved_leaf_table(spark, model_path), PREDICTORS, KEYS)
+    return write_table(values, table_path(os.path.dirname(model_path), "shap_values"))
+
+
+def shap_summary_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribution summary of :func:`shap_summary` under the forest trained on all feature rows."""
+    rows, _, model_path = trained_forest(spark, tables_dir, "shap_summary_learned")
+    return forest.shap_summary(forest.shap_values(rows, saved_leaf_table(spark, model_path), PREDICTORS, KEYS))
+
+
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reduced feature table: keys, the 20 most important predictors in rank order, close."""
     reduced, _ = run_selection(spark, tables_dir, "select_features")
