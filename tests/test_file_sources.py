@@ -88,3 +88,18 @@ def test_bare_response_files(spark):
     assert sorted(r["reject_reason"] for r in verdicts if not r["accepted"]) == ["no_series", "no_series"]
     bars = sorted(payloads.payload_bars(responses).select("date", "close", "volume").collect())
     assert [tuple(b) for b in bars] == [(dt.date(2024, 1, 2), 1.5, 600), (dt.date(2024, 1, 3), 2.5, 700)]
+
+
+def test_text_range_keeps_every_row_the_parsed_range_keeps(spark):
+    from tickwork.sources.history import date_range_filter, stored_rows_in_range, typed_history_rows
+
+    texts = ["2000-12-31", "2000-12-31 00:00:00", "2001-01-01", "2001-01-01 00:00:00", "2013-05-06",
+             "2025-06-30", "2025-06-30 00:00:00", "2025-07-01", "junk", "", None, "2024-02-30"]
+    rows = spark.createDataFrame([("AAA", t, 1.0, 1.0, 1.0, 1.0, 1) for t in texts], STORED_BAR_SCHEMA)
+    exact = date_range_filter(typed_history_rows(rows).where("date is not null"), "2001-01-01", "2025-06-30")
+    pushed = date_range_filter(
+        typed_history_rows(stored_rows_in_range(rows, "2001-01-01", "2025-06-30")).where("date is not null"),
+        "2001-01-01", "2025-06-30",
+    )
+    assert sorted(r["trade_date"] for r in pushed.collect()) == sorted(r["trade_date"] for r in exact.collect())
+    assert len(exact.collect()) == 5

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwork.operators import coverage, screens
-from tickwork.operators.features import FEATURE_START, feature_table as build_features, latest_row_per_symbol
+from tickwork.operators.features import FEATURE_END, FEATURE_START, feature_table as build_features, latest_row_per_symbol
 from tickwork.operators.indicators import add_indicators
 from tickwork.operators.sessions import trading_sessions as build_sessions
 from tickwork.sources import history
@@ -27,6 +27,12 @@ def loaded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.load_history(read_table(spark, tables_dir, "stored_bars"))
 
 
+def loaded_bars_in_range(spark: SparkSession, tables_dir: str, start: str, end: str) -> DataFrame:
+    """Loaded bars dated in ``[start, end]``, with the range also pushed to the scan as text."""
+    stored = history.stored_rows_in_range(read_table(spark, tables_dir, "stored_bars"), start, end)
+    return history.date_range_filter(history.load_history(stored), start, end)
+
+
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_bars(spark, tables_dir)
 
@@ -36,7 +42,7 @@ def invalid_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_range_filter(spark: SparkSession, tables_dir: str, start: str = "2001-01-01", end: str = "2025-06-30") -> DataFrame:
-    return history.date_range_filter(loaded_bars(spark, tables_dir), start, end)
+    return loaded_bars_in_range(spark, tables_dir, start, end)
 
 
 def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +102,11 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_features(loaded_bars(spark, tables_dir))
+    return build_features(loaded_bars_in_range(spark, tables_dir, FEATURE_START, FEATURE_END))
 
 
 def latest_features_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = build_features(loaded_bars(spark, tables_dir), FEATURE_START, SCREEN_END)
+    features = build_features(loaded_bars_in_range(spark, tables_dir, FEATURE_START, SCREEN_END), FEATURE_START, SCREEN_END)
     return latest_row_per_symbol(features)
 
 

@@ -7,6 +7,8 @@ keeps one bar per (symbol, date) and sends the rows it cannot use to quarantine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,17 @@ def complete_bars(bars: DataFrame) -> DataFrame:
 def date_range_filter(bars: DataFrame, start: str, end: str) -> DataFrame:
     """Bars with ``start <= date <= end``, both ends included."""
     return bars.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def stored_rows_in_range(stored: DataFrame, start: str, end: str) -> DataFrame:
+    """Stored rows whose date text may name a day in ``[start, end]``.
+
+    A readable date text starts with its ``YYYY-MM-DD`` day, and such text
+    sorts like the day it names, so every row whose day lies in the range has
+    ``start <= trade_date < day after end`` as text. This plain comparison on
+    the stored column reaches the Parquet scan, where row-group statistics
+    skip data outside the range; the exact test on the parsed day still
+    follows.
+    """
+    after_end = (dt.date.fromisoformat(end) + dt.timedelta(days=1)).isoformat()
+    return stored.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(after_end)))
