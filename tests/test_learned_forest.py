@@ -4,6 +4,8 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tickwork.operators import forest
@@ -33,3 +35,19 @@ def test_attributions_add_up_to_mllib_predictions(spark, odd):
     ).first()[0]
     assert diff < 1e-9
     rows.unpersist()
+
+
+def test_saved_forest_node_layout_is_pinned(spark):
+    """The attribution code reads MLlib's saved node table; fail loudly if its layout moves."""
+    df = spark.createDataFrame([(float(i), float(i % 7), float(2 * i)) for i in range(200)], "a double, b double, y double")
+    model = RandomForestRegressor(featuresCol="_x", labelCol="y", numTrees=2, maxDepth=3, seed=1).fit(
+        VectorAssembler(inputCols=["a", "b"], outputCol="_x").transform(df)
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="layout-", dir="/tmp"), "model")
+    model.write().save(path)
+    nodes = spark.read.parquet(os.path.join(path, "data"))
+    assert nodes.schema.simpleString() == (
+        "struct<treeID:int,nodeData:struct<id:int,prediction:double,impurity:double,"
+        "impurityStats:array<double>,rawCount:bigint,gain:double,leftChild:int,rightChild:int,"
+        "split:struct<featureIndex:int,leftCategoriesOrThreshold:array<double>,numCategories:int>>>"
+    )
