@@ -47,6 +47,21 @@ def full_window(agg: Column, n: int) -> Column:
     return F.when(F.col(ROW) >= n, agg.over(trailing(n)))
 
 
+def clustered_by_symbol(bars: DataFrame) -> DataFrame:
+    """Bars hash-partitioned by symbol into a fixed number of partitions.
+
+    Every indicator window needs a symbol's rows together, and they reuse this
+    partitioning, so it is the feature plan's only exchange on symbol. The
+    window stage costs far more CPU than its bytes suggest, so the count is
+    fixed (at least the session's shuffle partitions and two per core) rather
+    than left to adaptive coalescing, which would pack a small table into a
+    few tasks.
+    """
+    spark = bars.sparkSession
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return bars.repartition(count, *KEYS)
+
+
 def with_row_index(bars: DataFrame) -> DataFrame:
     """Add the 1-based row position and the previous close within each symbol."""
     w = series_window()
@@ -94,7 +109,7 @@ def add_indicators(
     w = series_window()
     t = F.col(ROW)
     close, prev = F.col("close"), F.col(PREV_CLOSE)
-    staged = with_row_index(bars)
+    staged = with_row_index(clustered_by_symbol(bars))
 
     ret = simple_return(close, prev)
     ma_short, ma_mid, ma_long = ma_windows
