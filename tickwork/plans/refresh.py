@@ -7,9 +7,9 @@ the store as loaded. Quarantine tables and run reports land beside the store.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tickwork.operators import merge, refresh
 from tickwork.operators.sessions import full_day_gate as gate_requests
 from tickwork.plans.bars import loaded_bars
@@ -67,20 +67,26 @@ def run_incremental_refresh(spark: SparkSession, tables_dir: str) -> tuple[DataF
     """Gated incremental refresh; returns (store, additions, run folder or None).
 
     The additions are materialised once; when they are empty nothing is
-    written and the loaded store is returned.
+    written and the loaded store is returned. The loaded store feeds the
+    additions, the new store and the request report, so it is kept for the
+    run (spilling to disk as needed; a lost block is recomputed from the
+    stored history) instead of being parsed and de-duplicated three times.
     """
-    bars = loaded_bars(spark, tables_dir)
-    additions = incremental_additions(spark, tables_dir)
-    run_dir = run_folder(bars, "refresh_incremental")
-    added = write_table(additions, table_path(run_dir, "additions"))
-    if added.isEmpty():
-        return bars, added, None
-    store = write_table(refresh.refresh_incremental(bars, added), table_path(run_dir, "bars"))
-    outcomes = refresh.request_outcomes(
-        _requests(spark, tables_dir), _exceptions(spark, tables_dir), bars, _landed(spark, tables_dir)
-    )
-    write_table(outcomes, table_path(run_dir, "request_outcomes"))
-    return store, added, run_dir
+    bars = loaded_bars(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landed = _landed(spark, tables_dir)
+        requests, exceptions = _requests(spark, tables_dir), _exceptions(spark, tables_dir)
+        additions = refresh.incremental_additions(bars, landed, requests, exceptions)
+        run_dir = run_folder(bars, "refresh_incremental")
+        added = write_table(additions, table_path(run_dir, "additions"))
+        if added.isEmpty():
+            return loaded_bars(spark, tables_dir), added, None
+        store = write_table(refresh.refresh_incremental(bars, added), table_path(run_dir, "bars"))
+        outcomes = refresh.request_outcomes(requests, exceptions, bars, landed)
+        write_table(outcomes, table_path(run_dir, "request_outcomes"))
+        return store, added, run_dir
+    finally:
+        bars.unpersist()
 
 
 def refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
