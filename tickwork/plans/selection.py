@@ -108,7 +108,7 @@ def trained_forest(spark: SparkSession, tables_dir: str, job: str):
     rows = write_table(features, table_path(run_dir, "features"))
     model = fit_forest(rows)
     model_path = table_path(run_dir, "forest")
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return rows, model, model_path
 
 

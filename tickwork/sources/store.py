@@ -2,7 +2,8 @@
 
 A refreshed store is always written to a new folder, never over the input it
 was read from: Spark reads lazily, so overwriting the source mid-job would
-lose data. Rerunning a job writes the same content to another new folder.
+lose data. Rerunning a job writes the same content to another new folder, and
+a location that already holds a table is never replaced.
 """
 
 from __future__ import annotations
@@ -15,8 +16,12 @@ from tickwork.session import new_run_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing a partial earlier attempt there) and read it back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new location ``path`` and read it back.
+
+    The location must not exist yet: jobs write into fresh run folders, and a
+    table that is already there is never replaced.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
