@@ -1 +1 @@
-"""Column expressions: date parsing, calendar fields and linear recurrences."""
+"""Column expressions: date parsing, calendar fields, number parsing and linear recurrences."""

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tickwork.functions.dates import calendar_columns
 from tickwork.functions.recurrence import Recurrence, add_recurrences
-from tickwork.schema import FEATURE_TABLE_COLUMNS
 
 KEYS = ["symbol"]
 ORDER = "date"
@@ -211,11 +210,6 @@ def add_indicators(
     )
 
 
-def feature_columns(bars: DataFrame) -> DataFrame:
-    """Bars plus the 32 derived columns in the feature-table order (incomplete rows kept)."""
-    return add_indicators(bars).select(*FEATURE_TABLE_COLUMNS)
-
-
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows with any null (or NaN) value; infinities would be kept."""
     return df.na.drop(how="any")

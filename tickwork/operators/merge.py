@@ -79,7 +79,3 @@ def merge_conflicts(stored: DataFrame, typed_landed: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
-
-
-def drop_source(df: DataFrame) -> DataFrame:
-    return df.select(*BAR_COLUMNS)

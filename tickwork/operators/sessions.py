@@ -76,10 +76,3 @@ def full_day_gate(requests: DataFrame, exceptions: DataFrame) -> DataFrame:
         .join(F.broadcast(blocked), "as_of", "left_anti")
         .select("request_id", normalise_symbol(F.col("symbol")).alias("symbol"), "as_of")
     )
-
-
-def sessions_between_counts(sessions: DataFrame) -> DataFrame:
-    """Sessions with their running ordinal, for counting sessions between two days."""
-    from pyspark.sql import Window
-
-    return sessions.select("date", F.row_number().over(Window.orderBy("date")).alias("ordinal"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.functions.dates import nan_to_null
+from tickwork.functions.numbers import whole_number
 from tickwork.schema import PRICE_COLUMNS
 
 SERIES_MEMBER = "Time Series (Daily)"
@@ -68,11 +69,6 @@ def strict_day(text: Column) -> Column:
     )
 
 
-def volume_value(text: Column) -> Column:
-    """Whole-number volume from text such as ``1200`` or ``1200.0``; other text gives null."""
-    return text.try_cast("decimal(38,6)").cast("bigint")
-
-
 def payload_bars(responses: DataFrame) -> DataFrame:
     """Typed bars of accepted responses: one row per (response, date key)."""
     accepted = with_verdicts(responses).where(F.col("accepted"))
@@ -86,7 +82,7 @@ def payload_bars(responses: DataFrame) -> DataFrame:
         "fetched_at",
         strict_day(F.col("_day")).alias("date"),
         *[nan_to_null(values.getItem(VENDOR_FIELDS[c]).try_cast("double")).alias(c) for c in PRICE_COLUMNS],
-        volume_value(values.getItem(VENDOR_FIELDS["volume"])).alias("volume"),
+        whole_number(values.getItem(VENDOR_FIELDS["volume"])).alias("volume"),
     )
 
 
