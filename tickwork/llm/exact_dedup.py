@@ -2,7 +2,7 @@
 
 Texts are equal when they are identical after lower-casing A-Z. They are range-partitioned
 by sampled splitters and sorted, so that equal texts are neighbours, and neighbours are
-compared in full; no digest decides.
+compared in full: digests help to order texts, but never make them equal.
 
 One text may be a large share of a corpus, and equal texts cannot be split between ranges.
 Texts that reach ``HOT_SHARE`` of the rows are therefore found first, by counting digests.
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 #: Share of all rows from which a text is kept out of the sort.
 HOT_SHARE = 0.001
 
+#: Characters at the start of a text that order it; texts that share them are ordered by digest.
+HEAD_CHARS = 24
+
 
 def normalised(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
@@ -48,8 +51,10 @@ def copies(documents: DataFrame, keep_largest: bool = False) -> DataFrame:
     rows = documents.select("doc_id", F.struct("*").alias("document"), digest.isin(hot).alias("hot"))
     body = normalised(F.col("document.text"))
 
-    ranged = rows.where(~F.col("hot")).repartitionByRange(body).withColumn("body", body)
-    equal = Window.partitionBy("body")
+    # The head and a digest place a text, so splitters stay short; only whole texts make it equal.
+    place = F.substring(body, 1, HEAD_CHARS), F.xxhash64(body)
+    ranged = rows.where(~F.col("hot")).repartitionByRange(*place).withColumn("body", body)
+    equal = Window.partitionBy(F.substring("body", 1, HEAD_CHARS), F.xxhash64("body"), "body")
     grouped = ranged.select(
         "doc_id", "document", F.sha2("body", 256).alias("text_sha256"),
         choose("doc_id").over(equal).alias("keep_id"), F.count(F.lit(1)).over(equal).alias("group_size"),
