@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwork.llm.batches import chunks
+
 #: How byte-level BPE cuts a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -146,19 +148,6 @@ def vocabulary(tokenizer_json: str) -> Vocabulary:
     return Vocabulary(tokenizer_json)
 
 
-def chunks(texts: list[str], most: int) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``most`` characters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 class ByteBpe:
     """Column functions that encode and decode with one tokenizer file.
 

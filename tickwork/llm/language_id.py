@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwork.llm.batches import chunks
+
 #: Bytes in a window.
 WINDOW = 512
 
@@ -33,6 +35,9 @@ EPOCHS, BATCH, RATE = 4, 32, 0.01
 #: Windows whose responses are held at once.
 WINDOWS_AT_ONCE = 16
 
+#: Characters of text that are cut into windows together.
+CHUNK_CHARS = 2_000_000
+
 #: The code of every byte: letters without case, one code for digits, one for all other
 #: ASCII, and one for each byte of longer characters.
 CODES = np.full(256, 27, np.uint8)
@@ -178,7 +183,8 @@ def identify(documents: DataFrame, network: Network | None) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            chances = network.predict(texts.tolist()) if len(texts) else np.zeros((0, len(names)))
+            parts = [network.predict(part) for part in chunks(texts.tolist(), CHUNK_CHARS)]
+            chances = np.concatenate([np.zeros((0, len(names))), *parts])
             yield pd.DataFrame({"lang_pred": names[chances.argmax(axis=1)], "score": chances.max(axis=1)})
 
     best = F.when(has_letters(F.col("text")), predict(F.coalesce("text", F.lit("")))).otherwise(none)
