@@ -198,27 +198,27 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, link: Threshold,
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
-    ``doc_id`` must be a whole number. Repeated ones are rows of their own.
+    ``doc_id`` must be a whole number. Texts under the same one count as linked.
     """
     link, folder = Threshold(percent), run_folder(documents, "near_copies")
     signed = write_table(signatures(documents, size, link), table_path(folder, "signatures"))
     classes = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
     classes = write_table(classes, table_path(folder, "classes"))
-    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    facts = first.select(F.col("doc_id").alias("id"), F.struct("size", "bits").alias("of"))
-    lists = first.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    first = write_table(first.withColumnRenamed("doc_id", "id").drop("digest"), table_path(folder, "first"))
+    facts = first.select("id", F.struct("size", "bits").alias("of"))
+    lists = first.select("id", F.explode("keys").alias("key"))
 
-    # Each member with the smallest of its list.
+    # Most keys belong to one set. The lists of the others are kept, each entry with the smallest of its list.
     heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    heads = write_table(heads, table_path(folder, "heads"))
-    spokes = lists.join(heads, "key").where(F.col("id") != F.col("head"))
-    spokes = spokes.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    lists = write_table(lists.join(heads, "key"), table_path(folder, "lists"))
+    spokes = lists.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     spokes = spokes.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b").where(may_link(link, "x", "y"))
     links = verified(spokes.select("a", "b"), documents, size, link, table_path(folder, "spokes"))
     joined = components(links, table_path(folder, "joined"))
 
     # Members that are not connected with the smallest, with the rest of their list.
-    members = lists.join(heads.where("members > 2"), "key").join(facts, "id")
+    members = lists.where("members > 2").join(facts, "id")
     members = members.join(joined.toDF("id", "root"), "id", "left").join(joined.toDF("head", "head_root"), "head", "left")
     members = members.select(
         "key", "id", F.col("of"), F.coalesce("root", "id").alias("root"), F.coalesce("head_root", "head").alias("head_root")
