@@ -48,6 +48,9 @@ BAND = 1.4
 #: Parts beyond those that differences can spoil, so that sets may leave out a few empty parts.
 SPARE_PARTS = 2
 
+#: Bits of a key. Keys that collide only bring in pairs that verification rejects.
+KEY_BITS = 48
+
 #: Words of 64 bits in the parity bitmap of a set.
 BITMAP = 4
 
@@ -103,13 +106,12 @@ class Threshold:
         return size
 
 
-def subset_keys(items: np.ndarray, lacking: int) -> list[int]:
+def subset_keys(items: np.ndarray, lacking: int) -> np.ndarray:
     """A key for every subset that lacks up to so many items."""
-    total, values = int(items.sum()), items.tolist()
-    return [
-        hash((len(values) - k, (total - sum(gone)) % 2**64))
-        for k in range(lacking + 1) for gone in combinations(values, k)
-    ]
+    values = items.tolist()
+    total = sum(values)
+    sums = [total - sum(gone) - k for k in range(lacking + 1) for gone in combinations(values, k)]
+    return scatter(np.array([(s + len(values)) % 2**64 for s in sums], np.uint64))
 
 
 def part_keys(items: np.ndarray, band: int, parts: int) -> np.ndarray:
@@ -131,13 +133,13 @@ def keys(items: np.ndarray, link: Threshold, boundary: int) -> np.ndarray:
     if size == 0:
         return np.zeros(0, np.int64)
     if size <= boundary:
-        out.append(np.array([k % 2**64 for k in subset_keys(items, link.lacking(size))], np.uint64))
+        out.append(subset_keys(items, link.lacking(size)))
     if size * 100 > boundary * link.percent:
         band = link.band(size)
         # The larger set of a link decides the band, and may lie in the next one.
         for b in {band, link.band(max(size, size * 100 // link.percent))}:
             out.append(part_keys(items, b, link.parts(b)))
-    return np.concatenate(out).view(np.int64)
+    return (np.concatenate(out) >> np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
 def bitmap(items: np.ndarray) -> np.ndarray:
