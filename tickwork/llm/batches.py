@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 
 def chunks(texts: list[str], most: int) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``most`` characters."""
@@ -16,3 +20,14 @@ def chunks(texts: list[str], most: int) -> Iterator[list[str]]:
             part, size = [], 0
     if part:
         yield part
+
+
+def pieces(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches whose ``column`` holds about ``most`` bytes."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most)))
+        yield batch.slice(start, end - start)
+        start = end

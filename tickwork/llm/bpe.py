@@ -18,21 +18,21 @@ import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
-from tickwork.llm.batches import chunks
+from tickwork.llm.batches import pieces
 
 #: How byte-level BPE cuts a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded words that a Python worker remembers before it starts afresh.
-MAX_WORDS_KEPT = 600_000
+MAX_WORDS_KEPT = 300_000
 
-#: Characters of text whose words are encoded together.
-CHUNK_CHARS = 2_000_000
+#: Bytes of text whose words are encoded together, and of ids that are decoded together.
+CHUNK_BYTES = 2_000_000
 
 
 def shown_bytes() -> dict[str, int]:
@@ -148,44 +148,37 @@ def vocabulary(tokenizer_json: str) -> Vocabulary:
     return Vocabulary(tokenizer_json)
 
 
-class ByteBpe:
-    """Column functions that encode and decode with one tokenizer file.
+def _shared_file(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
+    """The tokenizer file, read where the job is planned, so that executors need no copy of it."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
 
-    The file is read where the job is planned and sent to the workers, so
-    executors need no copy of it.
-    """
-
-    def __init__(self, spark: SparkSession, tokenizer_file: str):
-        with open(tokenizer_file, encoding="utf-8") as file:
-            self.shared = spark.sparkContext.broadcast(file.read())
-
-    def encode(self, text: Column) -> Column:
-        """Packed token ids (binary) of a text column."""
-        shared = self.shared
 
-        @F.pandas_udf("binary")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = vocabulary(shared.value)
-            for texts in batches:
-                yield pd.Series([ids for part in chunks(texts.tolist(), CHUNK_CHARS) for ids in bpe.encode(part)], dtype=object)
+def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id`` and the packed token ``ids`` of every document."""
+    shared = _shared_file(documents.sparkSession, tokenizer_file)
 
-        return encode(F.coalesce(text, F.lit("")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(shared.value)
+        for batch in batches:
+            for part in pieces(batch, 1, CHUNK_BYTES):
+                ids = bpe.encode([text or "" for text in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    def decode(self, ids: Column) -> Column:
-        """The text of packed token ids."""
-        shared = self.shared
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
 
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = vocabulary(shared.value)
-            for packed in batches:
-                yield pd.Series([bpe.decode(bytes(x)) for x in packed], dtype=object)
 
-        return decode(F.coalesce(ids, F.lit(b"")))
+def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that the packed ids stand for; null ids count as none."""
+    shared = _shared_file(tokens.sparkSession, tokenizer_file)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(shared.value)
+        for batch in batches:
+            for part in pieces(batch, 1, CHUNK_BYTES):
+                texts = [bpe.decode(ids or b"") for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-def token_table(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, packed token ``ids`` and the text ``decoded`` from them, for every document."""
-    bpe = ByteBpe(documents.sparkSession, tokenizer_file)
-    encoded = documents.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", bpe.decode(F.col("ids")))
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, text string")

@@ -85,9 +85,10 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
-    return bpe.token_table(_documents(spark, tables_dir), tokenizer_file()).select(
+    file = tokenizer_file()
+    return bpe.decode(bpe.encode(_documents(spark, tables_dir), file), file).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
