@@ -205,13 +205,15 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     link, folder = Threshold(percent), run_folder(documents, "near_copies")
     signed = write_table(signatures(documents, size, link), table_path(folder, "signatures"))
     classes = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    classes = write_table(classes, table_path(folder, "classes"))
-    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    first = write_table(first.withColumnRenamed("doc_id", "id").drop("digest"), table_path(folder, "first"))
-    facts = first.select("id", F.struct("size", "bits").alias("of"))
-    lists = first.select("id", F.explode("keys").alias("key"))
-
-    # Most keys belong to one set. The lists of the others are kept, each entry with the smallest of its list.
+    class_of = signed.select("doc_id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
+    class_of = write_table(class_of.join(classes, "digest", "left").drop("digest"), table_path(folder, "classes"))
+    facts = signed.select(F.col("doc_id").alias("id"), F.struct("size", "bits").alias("of"))
+
+    # Most keys belong to one document. The lists of the others are kept, as lists of classes.
+    entries = signed.select("doc_id", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1").select("key")
+    lists = entries.join(shared, "key").join(class_of.select("doc_id", "id"), "doc_id").select("key", "id").distinct()
+    lists = write_table(lists, table_path(folder, "shared"))
     heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
     lists = write_table(lists.join(heads, "key"), table_path(folder, "lists"))
     spokes = lists.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
@@ -233,7 +235,6 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more), table_path(folder, "rejoined"))
 
-    groups = classes.join(joined.toDF("id", "root"), "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
-    return signed.select("doc_id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest")).join(
-        groups, "digest", "left"
-    ).select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
+    return class_of.join(joined.toDF("id", "root"), "id", "left").select(
+        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("root", "id", "doc_id").alias("component_id")
+    )
