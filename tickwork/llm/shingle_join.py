@@ -51,8 +51,8 @@ SPARE_PARTS = 2
 #: Bits of a key. Keys that collide only bring in pairs that verification rejects.
 KEY_BITS = 48
 
-#: Words of 64 bits in the parity bitmap of a set.
-BITMAP = 4
+#: Words of 64 bits in the parity bitmaps of a set: one to sift pairs with, and one for those it leaves.
+BITMAP, WIDE_BITMAP = 4, 32
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,28 +142,32 @@ def keys(items: np.ndarray, link: Threshold, boundary: int) -> np.ndarray:
     return (np.concatenate(out) >> np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
-def bitmap(items: np.ndarray) -> np.ndarray:
-    """One bit of parity for every 64 * BITMAP-th of the hash range."""
-    counts = np.bincount((items >> np.uint64(40)).astype(np.intp) % (64 * BITMAP), minlength=64 * BITMAP)
+def bitmap(items: np.ndarray, words: int) -> np.ndarray:
+    """One bit for each of 64 * ``words`` shares of the items: whether it holds an odd number."""
+    counts = np.bincount((items >> np.uint64(40)).astype(np.intp) % (64 * words), minlength=64 * words)
     return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
 
 
 def signatures(documents: DataFrame, size: int, link: Threshold) -> DataFrame:
-    """``doc_id``, the set's ``size``, its ``digest``, its parity ``bits`` and its ``keys``."""
+    """``doc_id``, the set's ``size``, its ``digest``, its parity bitmaps and its ``keys``."""
     boundary = link.boundary()
-    kinds = [pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    kinds = [pa.int32(), pa.binary(), *[pa.list_(pa.int64())] * 3]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 items = shingles(text.as_py() or "", size)
-                rows.append((len(items), xxh3_128_digest(items.tobytes()), bitmap(items), keys(items, link, boundary)))
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "size", "digest", "bits", "keys"])
+                rows.append((
+                    len(items), xxh3_128_digest(items.tobytes()), bitmap(items, BITMAP), bitmap(items, WIDE_BITMAP),
+                    keys(items, link, boundary),
+                ))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 5, kinds)]
+            names = ["doc_id", "size", "digest", "bits", "wide_bits", "keys"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, size int, digest binary, bits array<long>, keys array<long>"
+        sign, "doc_id long, size int, digest binary, bits array<long>, wide_bits array<long>, keys array<long>"
     )
 
 
@@ -178,16 +182,21 @@ def shingle_table(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "id long, items array<long>")
 
 
-def may_link(link: Threshold, a: str, b: str) -> Column:
+def may_link(link: Threshold, a: str, b: str, words: int = BITMAP) -> Column:
     """Whether sizes and bitmaps of two sets allow a link; never false for one."""
     sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    differences = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP))
+    differences = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(words))
     close = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * link.percent
     return close & (differences * (100 + link.percent) <= sizes * (100 - link.percent))
 
 
-def verified(pairs: DataFrame, documents: DataFrame, size: int, link: Threshold, folder: str) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets link."""
+def verified(
+    pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: int, link: Threshold, folder: str
+) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets link; the wide bitmaps spare most others the comparison."""
+    facts = signed.select(F.col("doc_id").alias("id"), F.struct("size", F.col("wide_bits").alias("bits")).alias("of"))
+    pairs = pairs.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b")
+    pairs = pairs.where(may_link(link, "x", "y", WIDE_BITMAP)).select("a", "b")
     pairs = write_table(pairs, table_path(folder, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = write_table(shingle_table(documents.join(wanted, "doc_id", "left_semi"), size), table_path(folder, "sets"))
@@ -218,7 +227,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     lists = write_table(lists.join(heads, "key"), table_path(folder, "lists"))
     spokes = lists.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     spokes = spokes.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b").where(may_link(link, "x", "y"))
-    links = verified(spokes.select("a", "b"), documents, size, link, table_path(folder, "spokes"))
+    links = verified(spokes.select("a", "b"), signed, documents, size, link, table_path(folder, "spokes"))
     joined = components(links, table_path(folder, "joined"))
 
     # Members that are not connected with the smallest, with the rest of their list.
@@ -231,7 +240,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     x, y = members.where("root != head_root").alias("l"), members.alias("r")
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.root") != F.col("r.root")) & may_link(link, "l.of", "r.of")
     rest = x.join(y, apart).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
-    more = verified(rest, documents, size, link, table_path(folder, "rest"))
+    more = verified(rest, signed, documents, size, link, table_path(folder, "rest"))
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more), table_path(folder, "rejoined"))
 
