@@ -16,14 +16,19 @@ HOLIDAY = "holiday"
 EARLY_CLOSE = "early_close"
 
 
+def strip(text):
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def normalise_symbol(raw):
     """Requested symbols ignore case and surrounding white space."""
-    return F.upper(F.trim(raw))
+    return F.upper(strip(raw))
 
 
 def exception_days(exceptions: DataFrame) -> DataFrame:
     """(date, kind) with kind trimmed and lower-cased, repeated lines once."""
-    return exceptions.select("date", F.lower(F.trim(F.col("kind"))).alias("kind")).distinct()
+    return exceptions.select("date", F.lower(strip(F.col("kind"))).alias("kind")).distinct()
 
 
 def calendar_days(spark: SparkSession, start: str, end: str) -> DataFrame:
