@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tickwork.llm import exact_dedup, shingle_join
@@ -54,6 +55,19 @@ def test_near_copies_match_all_pairs(spark, size, percent):
     assert got == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_just_link_share_a_key_and_unrelated_ones_do_not(percent):
+    link, rng = shingle_join.Threshold(percent), np.random.default_rng(percent)
+    keys = lambda items: set(shingle_join.keys(np.unique(items), link, link.boundary()).tolist())
+    for size in [*range(1, 60), 100, 333, 1000, 4000, 20_000]:
+        gone = size * (100 - percent) // (100 + percent)  # as many of either set may be replaced
+        items = rng.integers(0, 2**64, size + gone, np.uint64)
+        first = keys(items[:size])
+        assert first & keys(items[gone:])
+        assert first & keys(items[: size - link.lacking(size)])
+        assert not first & keys(rng.integers(0, 2**64, size, np.uint64))
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert shingle_join.near_copies(table(spark, ["a"]).where("false")).count() == 0
 

@@ -6,9 +6,10 @@ their size:
 
 * **Small sets** list every subset that is left when as many shingles as a link may lack
   are taken out. Two small sets that link have one of these subsets in common.
-* **Large sets** deal their shingles into parts by hash, more parts than a link can have
-  differences, so two sets that link agree in a whole part. An inverted list holds the
-  sets with the same part.
+* **Large sets** deal their shingles into parts by hash. When one of two sets that link fills
+  more parts than a link can have differences, they agree in a whole part that is not empty.
+  A set that fills fewer is dealt again, by another hash, until it does. An inverted list
+  holds the sets with the same part.
 
 The boundary lies where listing subsets starts to cost more than scanning lists. Sets just
 below it do both, to meet their large partners.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -45,14 +47,11 @@ SUBSETS_PER_PART = 8
 #: Sizes from one power of this down to the next are dealt into the same number of parts.
 BAND = 1.4
 
-#: Parts beyond those that differences can spoil, so that sets may leave out a few empty parts.
-SPARE_PARTS = 2
-
 #: Bits of a key. Keys that collide only bring in pairs that verification rejects.
 KEY_BITS = 48
 
-#: Words of 64 bits in the parity bitmaps of a set: one to sift pairs with, and one for those it leaves.
-BITMAP, WIDE_BITMAP = 4, 32
+#: Words of 64 bits in the parity bitmap that sifts pairs first. Those it leaves meet a wider one.
+BITMAP = 4
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,10 +89,20 @@ class Threshold:
     def band(self, size: int) -> int:
         return int(np.log(size) / np.log(BAND) + 1e-9)
 
-    def parts(self, band: int) -> int:
-        """Parts for sets up to the top of a band: all differences of a link, one more, and the spare ones."""
+    def differences(self, band: int) -> int:
+        """How many differences a link may have when its larger set lies in a band."""
         top = int(BAND ** (band + 1)) + 1
-        return 2 * top * (100 - self.percent) // (100 + self.percent) + 1 + SPARE_PARTS
+        return 2 * top * (100 - self.percent) // (100 + self.percent)
+
+    @cache
+    def parts(self, band: int) -> int:
+        """So many parts that sets of a band, and smaller ones they link with, mostly fill more than the differences."""
+        least, parts = BAND**band * self.percent / 100, self.differences(band) + 1
+        while True:
+            empty = parts * np.exp(-least / parts)
+            if parts - empty - np.sqrt(empty) > self.differences(band) or parts > 4 * least:
+                return parts
+            parts += 1 + parts // 50
 
     def subsets(self, size: int) -> int:
         return sum(comb(size, k) for k in range(self.lacking(size) + 1))
@@ -114,17 +123,17 @@ def subset_keys(items: np.ndarray, lacking: int) -> np.ndarray:
     return scatter(np.array([(s + len(values)) % 2**64 for s in sums], np.uint64))
 
 
-def part_keys(items: np.ndarray, band: int, parts: int) -> np.ndarray:
-    """A key for every part of the items; empty parts only if there are more than the spare ones."""
-    part = (items >> np.uint64(20)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    held, starts = np.unique(part[order], return_index=True)
-    sums = np.add.reduceat(scatter(items)[order], starts)
-    if parts - len(held) > SPARE_PARTS:
-        full = np.zeros(parts, np.uint64)
-        full[held.astype(np.intp)] = sums
-        held, sums = np.arange(parts, dtype=np.uint64), full
-    return scatter(sums + scatter(held + np.uint64(band << 32)))
+def part_keys(items: np.ndarray, band: int, parts: int, differences: int) -> np.ndarray:
+    """A key for every filled part, of as many deals as it takes to fill more parts than ``differences``."""
+    out, values, filled = [], scatter(items), 0
+    while filled <= differences:
+        deal = np.uint64(len(out) << 48 | band << 32)
+        part = (scatter(items + deal) >> np.uint64(20)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        held, starts = np.unique(part[order], return_index=True)
+        out.append(scatter(np.add.reduceat(values[order], starts) + scatter(held + deal)))
+        filled = len(held)
+    return np.concatenate(out)
 
 
 def keys(items: np.ndarray, link: Threshold, boundary: int) -> np.ndarray:
@@ -138,7 +147,7 @@ def keys(items: np.ndarray, link: Threshold, boundary: int) -> np.ndarray:
         band = link.band(size)
         # The larger set of a link decides the band, and may lie in the next one.
         for b in {band, link.band(max(size, size * 100 // link.percent))}:
-            out.append(part_keys(items, b, link.parts(b)))
+            out.append(part_keys(items, b, link.parts(b), link.differences(b)))
     return (np.concatenate(out) >> np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
@@ -148,6 +157,11 @@ def bitmap(items: np.ndarray, words: int) -> np.ndarray:
     return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
 
 
+def wide_bitmap(items: np.ndarray) -> np.ndarray:
+    """A bitmap of at least two bits an item, so that it tells sets of any size apart."""
+    return bitmap(items, max(BITMAP, 1 << (2 * len(items) // 64).bit_length()))
+
+
 def signatures(documents: DataFrame, size: int, link: Threshold) -> DataFrame:
     """``doc_id``, the set's ``size``, its ``digest``, its parity bitmaps and its ``keys``."""
     boundary = link.boundary()
@@ -159,7 +173,7 @@ def signatures(documents: DataFrame, size: int, link: Threshold) -> DataFrame:
             for text in batch.column(1):
                 items = shingles(text.as_py() or "", size)
                 rows.append((
-                    len(items), xxh3_128_digest(items.tobytes()), bitmap(items, BITMAP), bitmap(items, WIDE_BITMAP),
+                    len(items), xxh3_128_digest(items.tobytes()), bitmap(items, BITMAP), wide_bitmap(items),
                     keys(items, link, boundary),
                 ))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 5, kinds)]
@@ -182,21 +196,34 @@ def shingle_table(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "id long, items array<long>")
 
 
-def may_link(link: Threshold, a: str, b: str, words: int = BITMAP) -> Column:
-    """Whether sizes and bitmaps of two sets allow a link; never false for one."""
+def may_link(link: Threshold, a: str, b: str, differences: Column | None = None) -> Column:
+    """Whether sizes and differing bits of two sets allow a link; never false for one."""
+    if differences is None:
+        differences = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP))
     sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    differences = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(words))
     close = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * link.percent
     return close & (differences * (100 + link.percent) <= sizes * (100 - link.percent))
 
 
+def wide_differences(a: str, b: str) -> Column:
+    """Differing bits of two wide bitmaps. One of twice the words is folded; sizes that link are never further apart."""
+    a, b = F.col(f"{a}.bits"), F.col(f"{b}.bits")
+    half = lambda bits: (F.size(bits) / 2).cast("int")
+    fold = lambda bits: F.zip_with(
+        F.slice(bits, 1, half(bits)), F.slice(bits, half(bits) + 1, half(bits)), lambda x, y: x.bitwiseXOR(y)
+    )
+    x = F.when(F.size(a) > F.size(b), fold(a)).otherwise(a)
+    y = F.when(F.size(b) > F.size(a), fold(b)).otherwise(b)
+    return F.aggregate(F.zip_with(x, y, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+
+
 def verified(
     pairs: DataFrame, signed: DataFrame, documents: DataFrame, size: int, link: Threshold, folder: str
 ) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets link; the wide bitmaps spare most others the comparison."""
     facts = signed.select(F.col("doc_id").alias("id"), F.struct("size", F.col("wide_bits").alias("bits")).alias("of"))
     pairs = pairs.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b")
-    pairs = pairs.where(may_link(link, "x", "y", WIDE_BITMAP)).select("a", "b")
+    pairs = pairs.where(may_link(link, "x", "y", wide_differences("x", "y"))).select("a", "b")
     pairs = write_table(pairs, table_path(folder, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = write_table(shingle_table(documents.join(wanted, "doc_id", "left_semi"), size), table_path(folder, "sets"))
