@@ -240,17 +240,24 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     link, folder = Threshold(percent), run_folder(documents, "near_copies")
     signed = write_table(signatures(documents, size, link), table_path(folder, "signatures"))
-    classes = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
+    # What a common value is joined with is written first: only then can Spark split the rows of one value over tasks.
+    copied = signed.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("texts"))
+    copied = write_table(copied.where("texts > 1").select("digest", "id"), table_path(folder, "copied"))
     class_of = signed.select("doc_id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
-    class_of = write_table(class_of.join(classes, "digest", "left").drop("digest"), table_path(folder, "classes"))
+    class_of = class_of.join(copied, "digest", "left").select(
+        "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("id", "doc_id")).alias("id")
+    )
+    class_of = write_table(class_of, table_path(folder, "classes"))
     facts = signed.select(F.col("doc_id").alias("id"), F.struct("size", "bits").alias("of"))
 
     # Most keys belong to one document. The lists of the others are kept, as lists of classes.
     entries = signed.select("doc_id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1").select("key")
+    shared = write_table(shared, table_path(folder, "keys"))
     lists = entries.join(shared, "key").join(class_of.select("doc_id", "id"), "doc_id").select("key", "id").distinct()
     lists = write_table(lists, table_path(folder, "shared"))
     heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    heads = write_table(heads, table_path(folder, "heads"))
     lists = write_table(lists.join(heads, "key"), table_path(folder, "lists"))
     spokes = lists.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     spokes = spokes.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b").where(may_link(link, "x", "y"))
