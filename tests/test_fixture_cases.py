@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwork.functions.dates import calendar_columns
 from tickwork.operators import forest
 from tickwork.operators.merge import merge_keep_first, merge_keep_last
-from tickwork.operators.refresh import incremental_additions, refresh_incremental
+from tickwork.operators.refresh import fetch_windows, incremental_additions, refresh_incremental
 from tickwork.operators.sessions import full_day_gate
 from tickwork.schema import BAR_SCHEMA
 from tickwork.sources import payloads
@@ -89,14 +89,15 @@ def test_incremental_refresh(spark, as_of, expected):
     requests = spark.createDataFrame([(1, "AAA", as_of)], "request_id bigint, symbol string, as_of date")
     exceptions = spark.createDataFrame([], "date date, kind string")
     stored = _stored(spark)
-    additions = incremental_additions(stored, _landed(spark), requests, exceptions)
+    additions = incremental_additions(fetch_windows(requests, exceptions, stored), _landed(spark))
     assert _closes(refresh_incremental(stored, additions)) == expected
 
 
 def test_incremental_refresh_with_nothing_landed(spark):
     requests = spark.createDataFrame([(1, "AAA", D(2024, 1, 5))], "request_id bigint, symbol string, as_of date")
     exceptions = spark.createDataFrame([], "date date, kind string")
-    additions = incremental_additions(_stored(spark), _landed(spark, days=()), requests, exceptions)
+    windows = fetch_windows(requests, exceptions, _stored(spark))
+    additions = incremental_additions(windows, _landed(spark, days=()))
     assert additions.isEmpty()
 
 

@@ -18,7 +18,7 @@ def _final_plan(df):
 
 
 def test_feature_table_stays_in_the_jvm_with_two_exchanges(spark, odd):
-    plan = _final_plan(bars.feature_table(spark, odd))
+    plan = _final_plan(bars.feature_rows(spark, odd))
     assert "Python" not in plan and "ArrowEval" not in plan
     # One exchange de-duplicates (symbol, date) after a map-side partial
     # aggregate; one clusters by symbol for every indicator window.
@@ -40,4 +40,14 @@ def test_calendar_fields_read_only_keys_and_date_text(spark, odd):
 def test_merge_is_one_aggregate_over_both_sides(spark, odd):
     plan = _final_plan(refresh.merge_keep_last(spark, odd))
     assert "Join" not in plan
+    # One exchange cleans the stored history, one merges; copies of deliveries cost none.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "Python" not in plan
+
+
+def test_deliveries_are_filtered_before_they_move(spark, odd):
+    """Fetch windows are broadcast, so rows outside them are dropped below the first exchange."""
+    plan = _final_plan(refresh.landed_range_scan(spark, odd))
+    landed = plan[: plan.index("landed_bars")].splitlines()
+    path = [line for line in landed if "Join" in line or "Exchange hashpartitioning" in line]
+    assert "BroadcastHashJoin" in path[-1] or "BroadcastHashJoin" in path[-2]

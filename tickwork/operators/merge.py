@@ -79,3 +79,24 @@ def merge_conflicts(stored: DataFrame, typed_landed: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
+
+
+def vendor_price_check(deliveries: DataFrame, frames: DataFrame, responses: DataFrame) -> DataFrame:
+    """Closes that at least two of the three vendor feeds give for a (symbol, date), and their spread.
+
+    A feed's close is that of its newest row with one. All feeds go through one
+    aggregate that combines map-side; ``deliveries`` may hold copies.
+    """
+    feeds = {
+        "delivery_close": (deliveries, ["landed_at", "batch_id", "seq"]),
+        "frame_close": (frames, ["download_id"]),
+        "response_close": (responses, ["fetched_at", "response_id"]),
+    }
+    rows = None
+    for name, (feed, order) in feeds.items():
+        priced = feed.where(F.col("close").isNotNull() & ~F.isnan("close"))
+        bar = priced.select("symbol", "date", F.struct(F.struct(*order).alias("age"), "close").alias(name))
+        rows = bar if rows is None else rows.unionByName(bar, allowMissingColumns=True)
+    newest = rows.groupBy("symbol", "date").agg(*[F.max_by(f"{n}.close", f"{n}.age").alias(n) for n in feeds])
+    present = sum(F.col(n).isNotNull().cast("int") for n in feeds)
+    return newest.where(present >= 2).withColumn("spread", F.greatest(*feeds) - F.least(*feeds))

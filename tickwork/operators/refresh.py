@@ -11,14 +11,14 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwork.operators.merge import merge_bars
 from tickwork.operators.ranges import join_rows_in_windows
 from tickwork.operators.sessions import full_day_gate, normalise_symbol
 from tickwork.schema import BAR_COLUMNS, PRICE_COLUMNS
-from tickwork.sources.landed import delivery_order
+from tickwork.sources.landed import delivery_order, without_copies
 
 # Last stored date assumed for a symbol with no usable history.
 EMPTY_HISTORY_DATE = "2000-01-01"
@@ -64,8 +64,13 @@ def fetch_windows(requests: DataFrame, exceptions: DataFrame, bars: DataFrame) -
 
 
 def landed_range_scan(windows: DataFrame, typed_landed: DataFrame) -> DataFrame:
-    """Each window paired with the landed rows of its symbol dated inside it."""
-    pairs = join_rows_in_windows(windows.select("request_id", "symbol", "fetch_start", "fetch_end"), typed_landed)
+    """Each window paired with the landed rows of its symbol dated inside it.
+
+    ``typed_landed`` may hold copies; they are removed after the windows have
+    thinned the rows out.
+    """
+    wanted = without_copies(rows_to_fetch(windows, typed_landed))
+    pairs = join_rows_in_windows(windows.select("request_id", "symbol", "fetch_start", "fetch_end"), wanted)
     return pairs.select(
         "request_id", "symbol", "date", "batch_id", "seq", "landed_at", *PRICE_COLUMNS, "volume"
     )
@@ -82,6 +87,18 @@ def symbol_windows(windows: DataFrame) -> DataFrame:
     )
 
 
+def rows_to_fetch(windows: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows, each once, whose day lies in the union of their symbol's windows.
+
+    There is one range per requested symbol. Read from a written table, the
+    ranges are small enough to be broadcast unless symbols run to hundreds of
+    thousands, so rows outside them are dropped before any shuffle.
+    """
+    ranges = symbol_windows(windows)
+    inside = (F.col("date") >= F.col("fetch_start")) & (F.col("date") < F.col("fetch_end"))
+    return rows.join(ranges, "symbol").where(inside).select(*rows.columns)
+
+
 def newest_per_day(rows: DataFrame) -> DataFrame:
     """The newest row in delivery order for each (symbol, date); combines map-side."""
     value = F.struct(*PRICE_COLUMNS, "volume")
@@ -92,18 +109,12 @@ def newest_per_day(rows: DataFrame) -> DataFrame:
     )
 
 
-def incremental_additions(
-    bars: DataFrame, typed_landed: DataFrame, requests: DataFrame, exceptions: DataFrame
-) -> DataFrame:
+def incremental_additions(windows: DataFrame, typed_landed: DataFrame) -> DataFrame:
     """Bars an incremental refresh appends: the newest fetched row per new (symbol, date).
 
-    Whether a row is fetched depends only on its (symbol, date), so the newest
-    delivery per day is chosen first, with a map-side partial aggregate that
-    collapses a heavily re-delivered symbol before any shuffle; the range join
-    then sees one row per (symbol, date).
+    ``windows`` are those of :func:`fetch_windows`. ``typed_landed`` may hold copies.
     """
-    windows = symbol_windows(fetch_windows(requests, exceptions, bars))
-    return join_rows_in_windows(windows, newest_per_day(typed_landed)).select(*BAR_COLUMNS)
+    return newest_per_day(rows_to_fetch(windows, typed_landed)).select(*BAR_COLUMNS)
 
 
 def refresh_incremental(bars: DataFrame, additions: DataFrame) -> DataFrame:
@@ -132,19 +143,29 @@ def changed_symbols(bars: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
+def fetched_days(windows: DataFrame, typed_landed: DataFrame) -> DataFrame:
+    """``request_id`` and ``_days``, the number of days with a landed row in its window.
+
+    All windows of a symbol start on the same day, so a request's number is a
+    running count of the symbol's days up to ``as_of``. Requests are never
+    paired with days.
+    """
+    nothing = F.lit(None).cast(windows.schema["request_id"].dataType).alias("request_id")
+    days = rows_to_fetch(windows, typed_landed).select("symbol", "date").distinct()
+    points = days.select("symbol", "date", nothing, F.lit(1).alias("_day")).unionByName(
+        windows.select("symbol", F.col("as_of").alias("date"), "request_id", F.lit(0).alias("_day"))
+    )
+    so_far = Window.partitionBy("symbol").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = points.select("request_id", F.sum("_day").over(so_far).alias("_days"))
+    return counted.where(F.col("request_id").isNotNull())
+
+
 def request_outcomes(
-    requests: DataFrame, exceptions: DataFrame, bars: DataFrame, typed_landed: DataFrame
+    requests: DataFrame, exceptions: DataFrame, windows: DataFrame, typed_landed: DataFrame
 ) -> DataFrame:
     """What an incremental refresh did with each request: gated, current, fetched or empty."""
     req = normalised_requests(requests)
     gated = full_day_gate(requests, exceptions).select("request_id", F.lit(True).alias("_pass"))
-    windows = fetch_windows(requests, exceptions, bars)
-    landed_days = typed_landed.select("symbol", "date").distinct()
-    fetched_days = (
-        join_rows_in_windows(windows.select("request_id", "symbol", "fetch_start", "fetch_end"), landed_days)
-        .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("_days"))
-    )
     outcome = (
         F.when(F.col("_pass").isNull(), F.lit("gated"))
         .when(F.col("_window").isNull(), F.lit("current"))
@@ -154,7 +175,7 @@ def request_outcomes(
     return (
         req.join(gated, "request_id", "left")
         .join(windows.select("request_id", F.lit(True).alias("_window")), "request_id", "left")
-        .join(fetched_days, "request_id", "left")
+        .join(fetched_days(windows, typed_landed), "request_id", "left")
         .select(
             "request_id",
             "symbol",
@@ -181,9 +202,12 @@ def _same_bar(a: str, b: str) -> F.Column:
 
 
 def late_deliveries(typed_landed: DataFrame, bars: DataFrame, limit: int = 7) -> DataFrame:
-    """Delivered rows landing more than ``limit`` days after their day; ``revised`` if they differ from the store."""
+    """Delivered rows landing more than ``limit`` days after their day; ``revised`` if they differ from the store.
+
+    ``typed_landed`` may hold copies; only those of late rows are looked for.
+    """
     days_late = F.datediff(F.to_date("landed_at"), F.col("date"))
-    late = typed_landed.select("*", days_late.alias("days_late")).where(F.col("days_late") > limit)
+    late = without_copies(typed_landed.select("*", days_late.alias("days_late")).where(F.col("days_late") > limit))
     stored = bars.select("symbol", "date", *[F.col(c).alias(f"s_{c}") for c in PRICE_COLUMNS + ["volume"]],
                          F.lit(True).alias("_stored"))
     joined = late.join(stored, ["symbol", "date"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Relative size below which a difference of two price-scale averages is taken
 # as zero: window sums in different orders differ by a few units in the last
 # place, and a sign test on such noise would report crossings that do not exist.
-TIE_TOLERANCE = 1e-9
+TIE_TOLERANCE = 1e-12
 
 
 def snapped_difference(a: Column, b: Column) -> Column:
@@ -18,6 +18,20 @@ def snapped_difference(a: Column, b: Column) -> Column:
     return F.when(F.abs(diff) <= F.lit(TIE_TOLERANCE) * scale, F.lit(0.0)).otherwise(diff)
 
 
+def rsi_zone(rsi: Column, low: float = 30.0, high: float = 70.0) -> Column:
+    return F.when(rsi < low, F.lit("oversold")).when(rsi > high, F.lit("overbought"))
+
+
+def crossing(previous: Column, gap: Column) -> Column:
+    return F.when((previous <= 0) & (gap > 0), F.lit("up")).when((previous >= 0) & (gap < 0), F.lit("down"))
+
+
+def band_side(close: Column, upper: Column, lower: Column) -> Column:
+    return F.when(snapped_difference(close, upper) > 0, F.lit("above")).when(
+        snapped_difference(close, lower) < 0, F.lit("below")
+    )
+
+
 def return_rank_by_date(returns: DataFrame) -> DataFrame:
     """Rank symbols by daily return on each date (descending, ties by symbol).
 
@@ -38,8 +52,7 @@ def return_rank_by_date(returns: DataFrame) -> DataFrame:
 
 def rsi_extremes(rsi: DataFrame, low: float = 30.0, high: float = 70.0, column: str = "rsi_14") -> DataFrame:
     """Symbol-days with RSI strictly below ``low`` (oversold) or above ``high`` (overbought)."""
-    value = F.col(column)
-    zone = F.when(value < low, F.lit("oversold")).when(value > high, F.lit("overbought"))
+    zone = rsi_zone(F.col(column), low, high)
     return rsi.select("symbol", "date", column, zone.alias("zone")).where(F.col("zone").isNotNull())
 
 
@@ -54,9 +67,7 @@ def ma_crossovers(mas: DataFrame, fast: str = "ma_10", slow: str = "ma_50") -> D
     gap = snapped_difference(F.col(fast), F.col(slow))
     w = Window.partitionBy("symbol").orderBy("date")
     staged = both.select("symbol", "date", fast, slow, gap.alias("_gap"), F.lag(gap).over(w).alias("_prev"))
-    direction = F.when((F.col("_prev") <= 0) & (F.col("_gap") > 0), F.lit("up")).when(
-        (F.col("_prev") >= 0) & (F.col("_gap") < 0), F.lit("down")
-    )
+    direction = crossing(F.col("_prev"), F.col("_gap"))
     return (
         staged.select("symbol", "date", direction.alias("direction"), fast, slow)
         .where(F.col("direction").isNotNull())
@@ -65,9 +76,7 @@ def ma_crossovers(mas: DataFrame, fast: str = "ma_10", slow: str = "ma_50") -> D
 
 def bollinger_breakouts(bands: DataFrame) -> DataFrame:
     """Bars closing strictly above the upper band or below the lower band."""
-    above = snapped_difference(F.col("close"), F.col("bb_upper"))
-    below = snapped_difference(F.col("close"), F.col("bb_lower"))
-    side = F.when(above > 0, F.lit("above")).when(below < 0, F.lit("below"))
+    side = band_side(F.col("close"), F.col("bb_upper"), F.col("bb_lower"))
     return (
         bands.select("symbol", "date", "close", "bb_upper", "bb_lower", side.alias("side"))
         .where(F.col("side").isNotNull())
@@ -111,3 +120,63 @@ def return_quantiles_approx(returns: DataFrame, accuracy: int = 10000) -> DataFr
         .agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
         .select("symbol", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
     )
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """Each symbol's beta and correlation with the mean return of all symbols on the same days.
+
+    Null where all market returns, or for the correlation the symbol's own, are
+    equal up to rounding.
+    """
+    rows = returns.where(F.col("returns").isNotNull())
+    market = rows.groupBy("date").agg(F.avg("returns").alias("market"))
+    varies = lambda c: F.max(c) - F.min(c) > TIE_TOLERANCE * F.greatest(F.abs(F.max(c)), F.abs(F.min(c)))
+    return (
+        rows.join(market, "date")
+        .groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.when(varies("market"), F.try_divide(F.covar_pop("returns", "market"), F.var_pop("market"))).alias("beta"),
+            F.when(varies("market") & varies("returns"), F.corr("returns", "market")).alias("correlation"),
+        )
+    )
+
+
+#: Signals whose later returns are compared; ``any_day`` is what they are compared with.
+SIGNALS = ["oversold", "overbought", "cross_up", "cross_down", "above_band", "below_band", "any_day"]
+
+
+def signal_forward_returns(rows: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """Mean return and share of gains so many bars after each signal: one row per signal and horizon.
+
+    ``rows`` are bars with their indicators. Signals are labels on a row, and
+    later closes come from the same ordering by symbol, so nothing is joined.
+    Bars too near the end, or with a close of 0, are no events.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("date")
+    later = [F.lead("close", h).over(by_day).alias(f"close_{h}") for h in horizons]
+    gap = snapped_difference(F.col("ma_10"), F.col("ma_50"))
+    staged = rows.select("symbol", "date", "close", "rsi_14", "bb_upper", "bb_lower", gap.alias("gap"), *later)
+    previous = F.last("gap", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    signals = F.array(
+        rsi_zone(F.col("rsi_14")),
+        F.concat(F.lit("cross_"), crossing(F.col("previous"), F.col("gap"))),
+        F.concat(band_side(F.col("close"), F.col("bb_upper"), F.col("bb_lower")), F.lit("_band")),
+        F.lit("any_day"),
+    )
+    gains = F.array(*[
+        F.struct(F.lit(h).alias("horizon"), (F.try_divide(f"close_{h}", "close") - 1).alias("gain")) for h in horizons
+    ])
+    events = staged.withColumn("previous", previous).select(F.explode(F.array_compact(signals)).alias("signal"), gains.alias("gains"))
+    measured = (
+        events.select("signal", F.inline("gains"))
+        .groupBy("signal", "horizon")
+        .agg(
+            F.count("gain").alias("events"),
+            F.avg("gain").alias("mean_return"),
+            F.avg((F.col("gain") > 0).cast("double")).alias("hit_rate"),
+        )
+    )
+    every = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, SIGNALS))).alias("signal"))
+    every = every.select("signal", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    return every.join(measured, ["signal", "horizon"], "left").withColumn("events", F.coalesce("events", F.lit(0).cast("bigint")))

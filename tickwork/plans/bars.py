@@ -7,12 +7,15 @@ the calendar matters, ``session_exceptions``) from that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from tickwork.operators import coverage, screens
 from tickwork.operators.features import FEATURE_END, FEATURE_START, feature_table as build_features, latest_row_per_symbol
 from tickwork.operators.indicators import add_indicators
 from tickwork.operators.sessions import trading_sessions as build_sessions
+from tickwork.schema import STORED_BAR_SCHEMA
 from tickwork.sources import history
+from tickwork.sources.store import published, run_folder, table_path, write_table
 from tickwork.sources.tables import read_table
 
 # Session calendar span and the day the store is judged against.
@@ -22,14 +25,29 @@ SESSION_END = "2027-01-08"
 SCREEN_END = "2027-01-08"
 
 
-def loaded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed bars, one per (symbol, date), from the stored history."""
-    return history.load_history(read_table(spark, tables_dir, "stored_bars"))
+def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history rows as they were landed, dates as text; none before there is such a table."""
+    try:
+        return read_table(spark, tables_dir, "stored_bars", STORED_BAR_SCHEMA)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], STORED_BAR_SCHEMA)
+
+
+def loaded_bars(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Typed bars, one per (symbol, date).
+
+    They come from the bar store published at ``store`` if a refresh has left
+    one there, and from the stored history otherwise.
+    """
+    bars = published(spark, store) if store else None
+    return history.load_history(stored_history(spark, tables_dir)) if bars is None else bars
 
 
 def loaded_bars_in_range(spark: SparkSession, tables_dir: str, start: str, end: str) -> DataFrame:
     """Loaded bars dated in ``[start, end]``, with the range also pushed to the scan as text."""
-    stored = history.stored_rows_in_range(read_table(spark, tables_dir, "stored_bars"), start, end)
+    stored = history.stored_rows_in_range(stored_history(spark, tables_dir), start, end)
     return history.date_range_filter(history.load_history(stored), start, end)
 
 
@@ -38,7 +56,9 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.invalid_history_rows(read_table(spark, tables_dir, "stored_bars"))
+    """Write the rows that the load drops to a quarantine table and return it."""
+    rejected = history.invalid_history_rows(stored_history(spark, tables_dir))
+    return write_table(rejected, table_path(run_folder(rejected, "invalid_history_rows"), "quarantine"))
 
 
 def date_range_filter(spark: SparkSession, tables_dir: str, start: str = "2001-01-01", end: str = "2025-06-30") -> DataFrame:
@@ -101,8 +121,21 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_bars(spark, tables_dir).select("symbol", "date", *calendar_columns(F.col("date")))
 
 
-def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_features(loaded_bars_in_range(spark, tables_dir, FEATURE_START, FEATURE_END))
+def feature_rows(
+    spark: SparkSession, tables_dir: str, start: str = FEATURE_START, end: str = FEATURE_END, store: str | None = None
+) -> DataFrame:
+    """The rows of the feature table, not yet computed; ``store`` as in :func:`loaded_bars`."""
+    if store:
+        return build_features(loaded_bars(spark, tables_dir, store), start, end)
+    return build_features(loaded_bars_in_range(spark, tables_dir, start, end), start, end)
+
+
+def feature_table(
+    spark: SparkSession, tables_dir: str, start: str = FEATURE_START, end: str = FEATURE_END, store: str | None = None
+) -> DataFrame:
+    """Write the feature table and return it, so that readers never compute a feature twice."""
+    features = feature_rows(spark, tables_dir, start, end, store)
+    return write_table(features, table_path(run_folder(features, "feature_table"), "features"))
 
 
 def latest_features_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +160,14 @@ def bollinger_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screens.bollinger_breakouts(bands)
 
 
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screens.market_beta(daily_returns(spark, tables_dir))
+
+
+def signal_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screens.signal_forward_returns(indicators(spark, tables_dir))
+
+
 def month_end_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screens.month_end_closes(loaded_bars(spark, tables_dir))
 
@@ -157,7 +198,6 @@ def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the loaded store as per-symbol CSV folders and return the lines written."""
     from tickwork.sources.bar_csv import exported_lines, write_bar_csv
-    from tickwork.sources.store import run_folder, table_path
 
     bars = loaded_bars(spark, tables_dir)
     path = table_path(run_folder(bars, "bar_csv_export"), "csv")
@@ -170,11 +210,9 @@ def feature_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each symbol gets one file with a ``Date``-first header (bar fields
     capitalised, features under their own names) and ascending dates, the
-    layout downstream model code reads. The export location is overwritten as
-    a whole.
+    layout downstream model code reads. Every export goes to a new location.
     """
     from tickwork.sources.bar_csv import csv_lines, write_symbol_csv
-    from tickwork.sources.store import run_folder, table_path
 
     features = feature_table(spark, tables_dir)
     path = table_path(run_folder(features, "feature_csv_export"), "csv")

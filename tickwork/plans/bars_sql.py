@@ -197,7 +197,7 @@ SELECT symbol, date,
 FROM (
   SELECT *, lag(g) OVER (PARTITION BY symbol ORDER BY date) AS g_prev FROM (
     SELECT symbol, date, ma_10, ma_50,
-           CASE WHEN abs(ma_10 - ma_50) <= 1e-9 * greatest(abs(ma_10), abs(ma_50)) THEN 0.0
+           CASE WHEN abs(ma_10 - ma_50) <= 1e-12 * greatest(abs(ma_10), abs(ma_50)) THEN 0.0
                 ELSE ma_10 - ma_50 END AS g
     FROM ({MOVING_AVERAGES_SQL}) WHERE ma_10 IS NOT NULL AND ma_50 IS NOT NULL))
 WHERE (g_prev <= 0 AND g > 0) OR (g_prev >= 0 AND g < 0)
@@ -205,10 +205,10 @@ WHERE (g_prev <= 0 AND g > 0) OR (g_prev >= 0 AND g < 0)
 
 BOLLINGER_BREAKOUTS_SQL = f"""
 SELECT symbol, date, close, bb_upper, bb_lower,
-       CASE WHEN close - bb_upper > 1e-9 * greatest(abs(close), abs(bb_upper)) THEN 'above' ELSE 'below' END AS side
+       CASE WHEN close - bb_upper > 1e-12 * greatest(abs(close), abs(bb_upper)) THEN 'above' ELSE 'below' END AS side
 FROM ({INDICATORS_SQL})
-WHERE close - bb_upper > 1e-9 * greatest(abs(close), abs(bb_upper))
-   OR bb_lower - close > 1e-9 * greatest(abs(close), abs(bb_lower))
+WHERE close - bb_upper > 1e-12 * greatest(abs(close), abs(bb_upper))
+   OR bb_lower - close > 1e-12 * greatest(abs(close), abs(bb_lower))
 """
 
 MONTH_END_CLOSES_SQL = f"""

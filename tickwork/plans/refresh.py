@@ -14,8 +14,8 @@ from tickwork.operators import merge, refresh
 from tickwork.operators.sessions import full_day_gate as gate_requests
 from tickwork.plans.bars import loaded_bars
 from tickwork.sources import frames, payloads
-from tickwork.sources.landed import typed_landed_bars
-from tickwork.sources.store import run_folder, table_path, write_table
+from tickwork.sources.landed import typed_landed_bars, typed_landed_rows
+from tickwork.sources.store import publish, run_folder, table_path, write_table
 from tickwork.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_landed_bars(read_table(spark, tables_dir, "landed_bars"))
 
 
+def _landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed landed rows with their copies, for jobs that copies cannot change."""
+    return typed_landed_rows(read_table(spark, tables_dir, "landed_bars"))
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "refresh_requests")
 
@@ -43,86 +48,104 @@ def full_day_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate_requests(_requests(spark, tables_dir), _exceptions(spark, tables_dir))
 
 
+def _windows(spark: SparkSession, tables_dir: str, bars: DataFrame) -> DataFrame:
+    return refresh.fetch_windows(_requests(spark, tables_dir), _exceptions(spark, tables_dir), bars)
+
+
+def _written_windows(spark: SparkSession, tables_dir: str, bars: DataFrame, job: str) -> DataFrame:
+    """The fetch windows as a table: its known size lets Spark broadcast it and filter deliveries in place."""
+    return write_table(_windows(spark, tables_dir, bars), table_path(run_folder(bars, job), "windows"))
+
+
 def fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    windows = refresh.fetch_windows(
-        _requests(spark, tables_dir), _exceptions(spark, tables_dir), loaded_bars(spark, tables_dir)
-    )
+    windows = _windows(spark, tables_dir, loaded_bars(spark, tables_dir))
     return windows.select("request_id", "symbol", "fetch_start", "fetch_end")
 
 
 def landed_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.landed_range_scan(fetch_windows(spark, tables_dir), _landed(spark, tables_dir))
+    windows = _written_windows(spark, tables_dir, loaded_bars(spark, tables_dir), "landed_range_scan")
+    return refresh.landed_range_scan(windows, _landed_rows(spark, tables_dir))
 
 
-def incremental_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.incremental_additions(
-        loaded_bars(spark, tables_dir),
-        _landed(spark, tables_dir),
-        _requests(spark, tables_dir),
-        _exceptions(spark, tables_dir),
-    )
-
+def run_incremental_refresh(
+    spark: SparkSession, tables_dir: str, store: str | None = None
+) -> tuple[DataFrame, DataFrame, str | None]:
+    """Gated incremental refresh; returns (bars, additions, run folder or None).
 
-def run_incremental_refresh(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, str | None]:
-    """Gated incremental refresh; returns (store, additions, run folder or None).
+    With a ``store`` location, the run starts from the bars published there and
+    publishes the new ones, which the next run and the feature job then read.
 
-    The additions are materialised once; when they are empty nothing is
-    written and the loaded store is returned. The loaded store feeds the
-    additions, the new store and the request report, so it is kept for the
-    run (spilling to disk as needed; a lost block is recomputed from the
-    stored history) instead of being parsed and de-duplicated three times.
+    When no symbol gained bars, no store, additions or report are written and
+    the loaded store is returned. The loaded store feeds the windows and the new
+    store, and the additions are looked at before they are written, so both are
+    kept for the run (spilling to disk as needed; a lost block is recomputed
+    from the input) instead of being computed twice.
     """
-    bars = loaded_bars(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    bars = loaded_bars(spark, tables_dir, store).persist(StorageLevel.MEMORY_AND_DISK)
+    windows = _written_windows(spark, tables_dir, bars, "fetch_windows")
+    landed = _landed_rows(spark, tables_dir)
+    additions = refresh.incremental_additions(windows, landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        landed = _landed(spark, tables_dir)
-        requests, exceptions = _requests(spark, tables_dir), _exceptions(spark, tables_dir)
-        additions = refresh.incremental_additions(bars, landed, requests, exceptions)
+        if additions.isEmpty():
+            return loaded_bars(spark, tables_dir, store), spark.createDataFrame([], additions.schema), None
         run_dir = run_folder(bars, "refresh_incremental")
         added = write_table(additions, table_path(run_dir, "additions"))
-        if added.isEmpty():
-            return loaded_bars(spark, tables_dir), added, None
-        store = write_table(refresh.refresh_incremental(bars, added), table_path(run_dir, "bars"))
-        outcomes = refresh.request_outcomes(requests, exceptions, bars, landed)
+        merged = refresh.refresh_incremental(bars, added)
+        outcomes = refresh.request_outcomes(
+            _requests(spark, tables_dir), _exceptions(spark, tables_dir), windows, landed
+        )
         write_table(outcomes, table_path(run_dir, "request_outcomes"))
-        return store, added, run_dir
+        merged = publish(merged, store) if store else write_table(merged, table_path(run_dir, "bars"))
+        return merged, added, run_dir
     finally:
+        additions.unpersist()
         bars.unpersist()
 
 
-def refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _, _ = run_incremental_refresh(spark, tables_dir)
-    return store
+def refresh_incremental(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    bars, _, _ = run_incremental_refresh(spark, tables_dir, store)
+    return bars
 
 
 def changed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.changed_symbols(loaded_bars(spark, tables_dir), incremental_additions(spark, tables_dir))
+    bars = loaded_bars(spark, tables_dir)
+    windows = _written_windows(spark, tables_dir, bars, "changed_symbols")
+    return refresh.changed_symbols(bars, refresh.incremental_additions(windows, _landed_rows(spark, tables_dir)))
 
 
 def refresh_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the store and return the report written beside it.
+
+    A refresh that adds nothing leaves no store, so its report stands alone.
+    """
+    _, _, run_dir = run_incremental_refresh(spark, tables_dir)
+    if run_dir is not None:
+        return spark.read.parquet(table_path(run_dir, "request_outcomes"))
     bars = loaded_bars(spark, tables_dir)
+    windows = _written_windows(spark, tables_dir, bars, "fetch_windows")
     outcomes = refresh.request_outcomes(
-        _requests(spark, tables_dir), _exceptions(spark, tables_dir), bars, _landed(spark, tables_dir)
+        _requests(spark, tables_dir), _exceptions(spark, tables_dir), windows, _landed_rows(spark, tables_dir)
     )
-    return write_table(outcomes, table_path(run_folder(bars, "refresh_request_outcomes"), "report"))
+    return write_table(outcomes, table_path(run_folder(bars, "refresh_request_outcomes"), "request_outcomes"))
 
 
 def unknown_symbol_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown = refresh.unknown_symbol_requests(
-        _requests(spark, tables_dir), loaded_bars(spark, tables_dir), _landed(spark, tables_dir)
+        _requests(spark, tables_dir), loaded_bars(spark, tables_dir), _landed_rows(spark, tables_dir)
     )
     return write_table(unknown, table_path(run_folder(unknown, "unknown_symbol_requests"), "quarantine"))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str, limit: int = 7) -> DataFrame:
-    return refresh.late_deliveries(_landed(spark, tables_dir), loaded_bars(spark, tables_dir), limit)
+    return refresh.late_deliveries(_landed_rows(spark, tables_dir), loaded_bars(spark, tables_dir), limit)
 
 
 def merge_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.merge_keep_last(loaded_bars(spark, tables_dir), _landed(spark, tables_dir))
+    return merge.merge_keep_last(loaded_bars(spark, tables_dir), _landed_rows(spark, tables_dir))
 
 
 def merge_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.merge_keep_first(loaded_bars(spark, tables_dir), _landed(spark, tables_dir))
+    return merge.merge_keep_first(loaded_bars(spark, tables_dir), _landed_rows(spark, tables_dir))
 
 
 def merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +196,14 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(refresh.refresh_snapshot(bars, added), table_path(run_dir, "bars"))
 
 
+def vendor_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.vendor_price_check(
+        _landed_rows(spark, tables_dir),
+        vendor_frame_flatten(spark, tables_dir),
+        payloads.payload_bars(_responses(spark, tables_dir)),
+    )
+
+
 def vendor_frame_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.vendor_frame_flatten(read_table(spark, tables_dir, "frame_downloads"))
 
@@ -181,5 +212,3 @@ def refresh_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = loaded_bars(spark, tables_dir)
     merged = refresh.refresh_from_frames(bars, vendor_frame_flatten(spark, tables_dir))
     return write_table(merged, table_path(run_folder(bars, "refresh_from_frames"), "bars"))
-
-

@@ -103,9 +103,8 @@ def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, max_depth: int =
 
 def trained_forest(spark: SparkSession, tables_dir: str, job: str):
     """(materialised feature rows, fitted model, saved model path) for one run."""
-    features = feature_table(spark, tables_dir)
-    run_dir = run_folder(features, job)
-    rows = write_table(features, table_path(run_dir, "features"))
+    rows = feature_table(spark, tables_dir)
+    run_dir = run_folder(rows, job)
     model = fit_forest(rows)
     model_path = table_path(run_dir, "forest")
     model.write().save(model_path)
@@ -182,9 +181,8 @@ def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFram
     and the rankings are saved beside them. Symbols with fewer than
     ``MIN_SYMBOL_ROWS`` feature rows get no ranking.
     """
-    features = feature_table(spark, tables_dir)
-    run_dir = run_folder(features, "feature_ranking_per_symbol")
-    rows = write_table(features, table_path(run_dir, "features"))
+    rows = feature_table(spark, tables_dir)
+    run_dir = run_folder(rows, "feature_ranking_per_symbol")
     importance = group_forest.importance_by_group(
         rows, "symbol", PREDICTORS, TARGET, NUM_TREES, MAX_DEPTH, SEED, MIN_SYMBOL_ROWS
     )

@@ -2,8 +2,9 @@
 
 A response body looks like ``{"Meta Data": {...}, "Time Series (Daily)":
 {"YYYY-MM-DD": {"1. open": "..", ..., "5. volume": ".."}, ...}}``. It is
-parsed once, inside the JVM, into a map of maps; a body that is not JSON, not
-an object, or lacks an object-valued series member parses to a null series.
+parsed inside the JVM into the days of the series, and a day's values are parsed
+only where they are read. A body that is not JSON, not an object, or lacks an
+object-valued series member has a null series.
 Every step is per row except the explode, so responses spread over tasks
 however many belong to one symbol.
 """
@@ -26,7 +27,9 @@ VENDOR_FIELDS = {
     "close": "4. close",
     "volume": "5. volume",
 }
-BODY_SCHEMA = f"struct<`{SERIES_MEMBER}`: map<string, map<string, string>>>"
+BODY_SCHEMA = f"array<struct<`{SERIES_MEMBER}`: map<string, string>>>"
+DAY_SCHEMA = "map<string, string>"
+STRICT_JSON = {"allowSingleQuotes": "false"}
 META_SCHEMA = "struct<`Meta Data`: map<string, string>>"
 # Member of the vendor's meta data object that names the ticker.
 META_SYMBOL = "2. Symbol"
@@ -35,19 +38,29 @@ DAY_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ACCEPTED, BAD_STATUS, NO_SERIES = "accepted", "bad_status", "no_series"
 
 
-def parsed_series(body: Column) -> Column:
-    """The daily series as ``map<date text, map<field, value text>>``, or null."""
-    return F.from_json(body, BODY_SCHEMA).getField(SERIES_MEMBER)
-
-
 def with_verdicts(responses: DataFrame) -> DataFrame:
-    """Responses plus ``series`` (parsed), ``accepted`` and ``reject_reason``."""
-    series = parsed_series(F.col("body"))
-    staged = responses.withColumn("series", F.when(F.col("status") == 200, series))
+    """Responses plus ``series``, ``accepted`` and ``reject_reason``.
+
+    ``series`` holds a ``key`` (date text) and a ``value`` (JSON text) per day.
+    A parser that reads one object ignores text after it, so the body is read as
+    an array that must have it as its only element.
+    """
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed = responses.withColumn("_parsed", F.when(F.col("status") == 200, F.from_json(wrapped, BODY_SCHEMA, STRICT_JSON)))
+    only = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)).getField(SERIES_MEMBER))
+    staged = parsed.withColumn("series", F.map_entries(only)).drop("_parsed")
     reason = F.when(F.col("status") != 200, F.lit(BAD_STATUS)).when(F.col("series").isNull(), F.lit(NO_SERIES))
     return staged.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
 
 
+def each_day_once(series: Column) -> Column:
+    """The entries of a series; where a body repeats a date key, its last entry counts."""
+    keys = F.transform(series, lambda day: day["key"])
+    backwards = F.reverse(keys)
+    last = F.filter(F.reverse(series), lambda day, i: F.array_position(backwards, day["key"]) == i + 1)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(series)
+
+
 def payload_validate(responses: DataFrame) -> DataFrame:
     """One verdict per response: response_id, symbol, fetched_at, status, accepted, reject_reason."""
     return with_verdicts(responses).select(
@@ -72,15 +85,14 @@ def strict_day(text: Column) -> Column:
 def payload_bars(responses: DataFrame) -> DataFrame:
     """Typed bars of accepted responses: one row per (response, date key)."""
     accepted = with_verdicts(responses).where(F.col("accepted"))
-    exploded = accepted.select(
-        "response_id", "symbol", "fetched_at", F.explode("series").alias("_day", "_values")
-    )
+    days = accepted.select("response_id", "symbol", "fetched_at", F.explode(each_day_once(F.col("series"))).alias("_day"))
+    exploded = days.withColumn("_values", F.from_json("_day.value", DAY_SCHEMA, STRICT_JSON))
     values = F.col("_values")
     return exploded.select(
         "response_id",
         "symbol",
         "fetched_at",
-        strict_day(F.col("_day")).alias("date"),
+        strict_day(F.col("_day.key")).alias("date"),
         *[nan_to_null(values.getItem(VENDOR_FIELDS[c]).try_cast("double")).alias(c) for c in PRICE_COLUMNS],
         whole_number(values.getItem(VENDOR_FIELDS["volume"])).alias("volume"),
     )
@@ -88,12 +100,12 @@ def payload_bars(responses: DataFrame) -> DataFrame:
 
 def _coverage(responses: DataFrame) -> DataFrame:
     accepted = with_verdicts(responses).where(F.col("accepted"))
-    days = F.transform(F.map_keys("series"), lambda k: strict_day(k))
+    days = F.transform("series", lambda day: strict_day(day["key"]))
     return accepted.select(
         "response_id",
         "symbol",
         "fetched_at",
-        F.size("series").cast("bigint").alias("bars"),
+        F.size(F.array_distinct(days)).cast("bigint").alias("bars"),
         F.array_min(days).alias("first_date"),
         F.array_max(days).alias("last_date"),
     )
@@ -138,7 +150,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     modification time and ``status`` 200, since only completed requests leave
     a body behind.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     meta = F.from_json(F.col("value"), META_SCHEMA).getField("Meta Data")
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),

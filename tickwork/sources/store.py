@@ -9,8 +9,11 @@ a location that already holds a table is never replaced.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tickwork.session import new_run_dir
 
@@ -35,3 +38,35 @@ def run_folder(df: DataFrame, job: str) -> str:
 
 def table_path(run_dir: str, name: str) -> str:
     return os.path.join(run_dir, name)
+
+
+def _publications(spark: SparkSession, location: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version bigint, folder string").parquet(table_path(location, "published"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+
+
+def published(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table last published at ``location``, or None before the first time."""
+    listed = _publications(spark, location)
+    newest = None if listed is None else listed.orderBy(F.desc("version")).first()
+    return None if newest is None else spark.read.parquet(table_path(location, newest.folder))
+
+
+def publish(table: DataFrame, location: str) -> DataFrame:
+    """Write ``table`` as the next version at ``location`` and make it the published one.
+
+    A version is listed only once it has been written in full, so a stop midway
+    leaves the last published table readable. One job at a time may publish.
+    """
+    spark = table.sparkSession
+    listed = _publications(spark, location)
+    last = 0 if listed is None else listed.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    folder = f"version-{last + 1}-{uuid.uuid4().hex}"
+    written = write_table(table, table_path(location, folder))
+    entry = spark.range(1).select(F.lit(last + 1).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+    entry.write.mode("append").parquet(table_path(location, "published"))
+    return written
