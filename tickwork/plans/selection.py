@@ -10,6 +10,7 @@ explain it the same way.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwork.operators import forest, group_forest, sampling
 from tickwork.plans.bars import feature_table
-from tickwork.schema import PREDICTORS, TARGET
+from tickwork.schema import CALENDAR_COLUMNS, PREDICTORS, TARGET
 from tickwork.sources.store import run_folder, table_path, write_table
 from tickwork.sources.tables import read_table
 
@@ -31,6 +32,15 @@ NUM_TREES = 100
 MAX_DEPTH = 6
 # A symbol gets its own forest only with at least this many feature rows.
 MIN_SYMBOL_ROWS = 50
+# Last day that the forest learns from when its error is measured on later ones.
+TRAIN_UNTIL = "2024-06-30"
+# What the forest may see when its error is measured. The moving average and the
+# price's ratio to it give away the same day's close.
+PREDICTOR_SETS = {
+    "all": PREDICTORS,
+    "no_leak_pair": [c for c in PREDICTORS if c not in ("price_ma_ratio", "ma_20")],
+    "known_before": [c for c in PREDICTORS if "_lag_" in c or c in CALENDAR_COLUMNS],
+}
 
 
 def _given(spark: SparkSession, tables_dir: str) -> forest.LeafTable:
@@ -80,11 +90,14 @@ def sample_with_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.with_target(sampling.sample_n(features, SAMPLE_SIZE, SEED, KEYS), features, KEYS, TARGET)
 
 
-def assembled(features: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=PREDICTORS, outputCol="_x").transform(features)
+def assembled(features: DataFrame, predictors: list[str] = PREDICTORS) -> DataFrame:
+    return VectorAssembler(inputCols=predictors, outputCol="_x").transform(features)
 
 
-def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED):
+def fit_forest(
+    features: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+    predictors: list[str] = PREDICTORS,
+):
     """Train the regression forest on all rows: predictors against same-day close."""
     learner = RandomForestRegressor(
         featuresCol="_x",
@@ -98,14 +111,14 @@ def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, max_depth: int =
         # ten passes) instead of walking every tree again on each level.
         cacheNodeIds=True,
     )
-    return learner.fit(assembled(features))
+    return learner.fit(assembled(features, predictors))
 
 
-def trained_forest(spark: SparkSession, tables_dir: str, job: str):
+def trained_forest(spark: SparkSession, tables_dir: str, job: str, max_depth: int = MAX_DEPTH, seed: int = SEED):
     """(materialised feature rows, fitted model, saved model path) for one run."""
     rows = feature_table(spark, tables_dir)
     run_dir = run_folder(rows, job)
-    model = fit_forest(rows)
+    model = fit_forest(rows, max_depth=max_depth, seed=seed)
     model_path = table_path(run_dir, "forest")
     model.write().save(model_path)
     return rows, model, model_path
@@ -134,18 +147,20 @@ def feature_ranking_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.rank_features(importance)
 
 
-def run_selection(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
-    """Train, attribute, rank, and keep the top 20 predictors plus close.
+def run_selection(
+    spark: SparkSession, tables_dir: str, job: str, k: int = TOP_K, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> tuple[DataFrame, str]:
+    """Train, attribute, rank, and keep the top ``k`` predictors plus close.
 
     Writes the ranking and the reduced table into the run folder; returns the
     reduced table read back and the run folder.
     """
-    rows, _, model_path = trained_forest(spark, tables_dir, job)
+    rows, _, model_path = trained_forest(spark, tables_dir, job, max_depth, seed)
     table = saved_leaf_table(spark, model_path)
     importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     run_dir = os.path.dirname(model_path)
     ranking = write_table(forest.rank_features(importance), table_path(run_dir, "ranking"))
-    return write_table(reduce_features(rows, ranking), table_path(run_dir, "reduced")), run_dir
+    return write_table(reduce_features(rows, ranking, k), table_path(run_dir, "reduced")), run_dir
 
 
 def shap_values_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,12 +181,42 @@ def shap_summary_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.shap_summary(forest.shap_values(rows, saved_leaf_table(spark, model_path), PREDICTORS, KEYS))
 
 
-def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reduced feature table: keys, the 20 most important predictors in rank order, close."""
-    reduced, _ = run_selection(spark, tables_dir, "select_features")
+def select_features(
+    spark: SparkSession, tables_dir: str, k: int = TOP_K, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
+    """The reduced feature table: keys, the ``k`` most important predictors in rank order, close."""
+    reduced, _ = run_selection(spark, tables_dir, "select_features", k, max_depth, seed)
     return reduced
 
 
+def forest_holdout_error(spark: SparkSession, tables_dir: str, train_until: str = TRAIN_UNTIL) -> DataFrame:
+    """The forest's error on days after ``train_until``, for each of ``PREDICTOR_SETS``.
+
+    ``previous_close_mae`` is the error of taking yesterday's close, to compare with.
+    """
+    rows = feature_table(spark, tables_dir)
+    trained = F.col("date") <= F.lit(train_until).cast("date")
+    train, test = rows.where(trained), rows.where(~trained)
+    train_rows = train.count()
+    results = []
+    for name, predictors in PREDICTOR_SETS.items():
+        guess = F.lit(None).cast("double").alias("prediction")
+        scored = test.select("*", guess)
+        if train_rows:
+            scored = fit_forest(train, predictors=predictors).transform(assembled(test, predictors))
+        miss = F.col("prediction") - F.col(TARGET)
+        results.append(scored.agg(
+            F.lit(name).alias("predictor_set"),
+            F.lit(len(predictors)).alias("predictors"),
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg(F.abs(miss)).alias("mae"),
+            F.sqrt(F.avg(miss * miss)).alias("rmse"),
+            F.avg(F.abs(F.col("close_lag_1") - F.col(TARGET))).alias("previous_close_mae"),
+        ))
+    return reduce(DataFrame.unionByName, results)
+
+
 def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the predictors separately for each symbol, under a forest of its own.
 

@@ -52,6 +52,8 @@ FEATURE_COLUMNS = [
 
 FEATURE_TABLE_COLUMNS = BAR_COLUMNS + FEATURE_COLUMNS
 
+CALENDAR_COLUMNS = FEATURE_COLUMNS[-6:]
+
 # The 36 model predictors: every feature-table column except symbol, date and
 # close, in this order; a saved forest's featureIndex counts from 0 here.
 PREDICTORS = [
