@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickwork.llm import exact_dedup, shingle_join
 
 
@@ -84,3 +85,25 @@ def test_exact_copies(spark, repeats):
         assert (row.keep_id, row.group_size, row.kept) == (max(group), len(group), row.doc_id == max(group))
         assert row.text_sha256 == hashlib.sha256(folded[row.doc_id].encode()).hexdigest()
         assert row.document.text == texts[row.doc_id]
+
+
+@pytest.mark.parametrize("repeats", [2, 400])
+@pytest.mark.parametrize("keep_largest", [True, False])
+def test_one_row_of_equal_texts_is_kept_whatever_their_ids(spark, repeats, keep_largest):
+    """Also where rows are repeated with their ids, or have none, in rare and in common texts."""
+    rows = [(7, "twice"), (7, "Twice"), (None, "alone"), (None, "both"), (3, "both"), (4, "both"), (None, "none"), (None, "none")]
+    rows += [(9, "Hot"), (9, "hot"), (None, "hot"), (8, "hot")] * repeats + [(None, "lost")] * repeats
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = exact_dedup.copies(documents, keep_largest).collect()
+    assert len(got) == len(rows)
+    kept = sorted((r.document.text.lower(), r.doc_id, r.keep_id) for r in got if r.kept)
+    both, hot = (4, 9) if keep_largest else (3, 8)
+    assert kept == [("alone", None, None), ("both", both, both), ("hot", hot, hot), ("lost", None, None), ("none", None, None), ("twice", 7, 7)]
+
+
+def test_documents_without_an_id_pass_both_searches_for_copies(spark):
+    texts = [f"{word} " * 3 + "is a text of its own" for word in ("one", "two", "three")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_exact_copies(spark, documents, ""), "")
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
