@@ -1,6 +1,7 @@
 """Tokens, fingerprints, scans, models and mixing over small invented texts."""
 
 import os
+import re
 import struct
 from collections import defaultdict
 
@@ -59,6 +60,22 @@ def test_license_notices(spark):
     assert (rows[3].base_labels, rows[3].labels) == ("gpl", "gpl,gpl-3")
 
 
+def test_every_license_rule_finds_its_words_on_separate_lines(spark):
+    plain = {"(?: (?:version|v|only))?": " version", "(?: | v|v)": " ", "(?: 0)?": "", "(?: only| or later)?": "",
+             "(?:ative)?": "", "[cs]": "s", " ?": " "}
+    texts, labels = [], []
+    for _, _, pattern, label, _, _ in license_scan.signatures():
+        text = pattern
+        for part, words in plain.items():
+            text = text.replace(part, words)
+        assert re.fullmatch(pattern, text)
+        texts.append(text.replace(" ", " \n"))
+        labels.append(label)
+    rows = license_scan.scan(table(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert [texts[r.doc_id] for r in rows if labels[r.doc_id] not in r.labels.split(",")] == []
+
+
 def test_secrets_follow_constants_to_sensitive_names():
     # All credentials here are made up for the test.
     text = 'key = "q8Zr+Lw02xKd91"\ndb_passphrase = key\ntitle: "Some ordinary words"\n🙂 token = abc\npassword: hunter22'

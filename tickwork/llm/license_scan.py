@@ -80,9 +80,9 @@ LICENSES = [
 #: Phrases that turn the name after them into a notice.
 LEADS = ["spdx license identifier", "licensed under", "licensed under the", "released under the", "distributed under the"]
 
-#: A text holds a notice only if one of these is found in it, in lower case.
-HINTS = ("licen", "gpl", "cc[^0-9a-z]+by", "cc0", "public domain", "redistribution", "permission", "reserved", "proprietary", "apache", "mpl",
-         "epl", "eupl", "cddl", "busl", "sspl", "odbl", "gfdl", "wtfpl", "bsd", "creative commons")
+#: A text holds a notice only if one of these is found in it, in lower case. Words may be any separators apart, such as line breaks.
+HINTS = ("licen", "gpl", "cc[^0-9a-z]+by", "cc0", "public[^0-9a-z]+domain", "redistribution", "permission", "reserved", "proprietary", "apache", "mpl",
+         "epl", "eupl", "cddl", "busl", "sspl", "odbl", "gfdl", "wtfpl", "bsd", "creative[^0-9a-z]+commons")
 
 #: Words that the longest rule spans, at most.
 REACH = 20
