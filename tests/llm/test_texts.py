@@ -85,6 +85,21 @@ def test_secrets_follow_constants_to_sensitive_names():
     assert secret_scan.findings("a = b\nb = a\npassword_hint = a") == []
 
 
+def literals(text):
+    return [text[start:end] for kind, start, end, _ in secret_scan.findings(text) if kind == "literal"]
+
+
+def test_secrets_follow_names_that_are_assigned_again():
+    # All credentials here are made up for the test.
+    one, two, three = "q8Zr+Lw02xKd91", "Vb7/tQe55mNc30", "Hs4+uYp18gJf62"
+    assert literals(f'k = "{one}"\ndb_pwd = k\nk = "{two}"') == [one]
+    assert literals(f'k = "{one}"\ndb_pwd = k\nk = "{two}"\ndb_pwd = k\nk = "{three}"') == [one, two]
+    assert literals(f'k = c\ndb_pwd = k\nk = d\ndb_pwd = k\nc = "{one}"\nd = "{two}"\nd = "{three}"') == [one, two]
+    assert literals(f'k = k\nk = k\ndb_pwd = k\nk = "{one}"') == [one]
+    assert literals(f'a = b\nb = a\ndb_pwd = a\nb = "{one}"') == [one]
+    assert literals(f'k = "{one}"\nk = None\ndb_pwd = k') == [one]
+
+
 def test_language_of_texts_not_learned_from(spark):
     words = {"en": "the and thing with house", "de": "der und schön für größe"}
     texts = [(i, lang, " ".join(words[lang].split()[(i * k) % 5] for k in range(2, 40))) for i in range(120) for lang in words]

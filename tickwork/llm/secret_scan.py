@@ -6,7 +6,7 @@ Two searches run over each text:
   (``access``) and long hexadecimal strings (``hex``).
 * **Assignments**: source and configuration syntax is lexed into name-literal pairs. A
   name may take its value from another name (``key = "..."``, later ``password = key``),
-  so constants are followed to the literal. A literal counts (``literal``) if the name it
+  so constants are followed to the literal assigned last before the place of use. A literal counts (``literal``) if the name it
   reaches says that it is secret and it looks like a secret, not like a placeholder.
 
 Positions are in code points, the end exclusive. A null text has no findings.
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,6 +55,7 @@ MIN_LITERAL, MIN_SCORE = 6, 0.5
 FINDINGS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
+Span = tuple[int, int]
 Finding = tuple[str, int, int, float]
 
 
@@ -71,31 +73,58 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.4 + bits / 100)
 
 
+def followed(pairs: list[tuple[str, str | None, Span]]) -> Iterator[tuple[str, Span]]:
+    """The names that take their value from another name, each with the literal that this leads to.
+
+    A pair is a name, the name it takes its value from or None, and the span of its value. A name
+    has the value of its nearest assignment before the place of use, or else of its first one.
+    Assignments that lead to no literal are passed over.
+    """
+    users: dict[str, list[str]] = defaultdict(list)
+    literal_of = {name: span for name, source, span in pairs if source is None}
+    for name, source, _ in pairs:
+        if source is not None:
+            users[source].append(name)
+    queue = list(literal_of)
+    for source in queue:
+        for name in users.get(source, ()):
+            if name not in literal_of:
+                literal_of[name] = literal_of[source]
+                queue.append(name)
+
+    places: dict[str, list[int]] = defaultdict(list)
+    for i, (name, source, _) in enumerate(pairs):
+        if source is None or (source in literal_of and source != name):
+            places[name].append(i)
+    ends = {i: span for i, (_, source, span) in enumerate(pairs) if source is None}
+    for i, (name, source, _) in enumerate(pairs):
+        if source is None or source not in literal_of:
+            continue
+        at, path = i, []
+        while at not in ends:
+            via = pairs[at][1]
+            ends[at] = literal_of[via]  # stands if names lead back to this place
+            path.append(at)
+            at = places[via][max(bisect_left(places[via], at) - 1, 0)]
+        ends.update(dict.fromkeys(path, ends[at]))
+        yield name, ends[i]
+
+
 def assigned_literals(text: str) -> Iterator[Finding]:
     """Literals that reach a sensitive name, directly or through other names."""
-    values: dict[str, tuple[int, int]] = {}
-    aliases: list[tuple[str, str]] = []
-    best: dict[tuple[int, int], float] = {}
+    pairs: list[tuple[str, str | None, Span]] = []
+    best: dict[Span, float] = {}
 
-    def reach(name: str, span: tuple[int, int]) -> None:
+    def reach(name: str, span: Span) -> None:
         best[span] = max(best.get(span, 0.0), name_score(name) * literal_score(text[slice(*span)]))
 
     for pair in PAIR.finditer(text):
         group = next(i for i in (2, 3, 4) if pair[i] is not None)
-        if group == 4 and re.fullmatch(r"[A-Za-z_][\w.-]*", pair[4], re.ASCII):
-            aliases.append((pair[1], pair[4]))
-        else:
-            values[pair[1]] = pair.span(group)
+        named = group == 4 and re.fullmatch(r"[A-Za-z_][\w.-]*", pair[4], re.ASCII)
+        pairs.append((pair[1], pair[4] if named else None, pair.span(group)))
         reach(pair[1], pair.span(group))
-    source = dict(aliases)
-    for name, _ in aliases:
-        at, seen = name, set()
-        while at in source and at not in seen:
-            seen.add(at)
-            at = source[at]
-            if at in values:
-                reach(name, values[at])
-                break
+    for name, span in followed(pairs):
+        reach(name, span)
     return (("literal", *span, score) for span, score in best.items() if score >= MIN_SCORE)
 
 
