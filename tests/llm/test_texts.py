@@ -100,6 +100,23 @@ def test_secrets_follow_names_that_are_assigned_again():
     assert literals(f'k = "{one}"\nk = None\ndb_pwd = k') == [one]
 
 
+@pytest.mark.parametrize("declaration", [
+    "db_pwd: str = {}", "const dbPwd: string = {};", "let db_pwd: &'static str = {};", "val dbPwd: String? = {}", "db_pwd: Optional[str]={}",
+    "db_pwd: str | None = {}", "dbPwd?: string = {}", "let db_pwd: Option<&str> = {}", "db_pwd: Final[Optional[str]] = {}", "note: see db_pwd = {}",
+    "db_pwd: {}", "db_pwd = {}",
+])
+def test_secrets_in_typed_declarations(declaration):
+    # The credential is made up for the test.
+    secret = "q8Zr+Lw02xKd91"
+    assert literals(declaration.format(f'"{secret}"')) == [secret]
+    assert literals(f'k: str = "{secret}"\n' + declaration.format("k").replace("]=k", "] = k")) == [secret]
+
+
+def test_a_bare_value_with_equals_signs_is_no_type():
+    # The credential is made up for the test.
+    assert literals("db_pwd: q8ZrLw02=xKd91==") == ["q8ZrLw02=xKd91=="]
+
+
 def test_language_of_texts_not_learned_from(spark):
     words = {"en": "the and thing with house", "de": "der und schön für größe"}
     texts = [(i, lang, " ".join(words[lang].split()[(i * k) % 5] for k in range(2, 40))) for i in range(120) for lang in words]

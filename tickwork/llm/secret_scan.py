@@ -43,9 +43,15 @@ SENSITIVE = {
 HINT = re.compile("|".join(["pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "connection"]))
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|none|null|true|false|todo|change.?me|your.*|example.*|test|dummy|<.*>|\$\{.*\}|%.*%)$")
 
-#: A name, an assignment sign, and a quoted or bare value.
+#: A declared type, such as ``str``, ``Optional[str]``, ``&'static str``, ``String?`` or ``string | null``.
+TYPE_NAME = r"""(?:&(?:'\w{1,99} )?(?:mut )?)?[A-Za-z_][\w.:]{0,99}(?:<[^<>=\n]{0,99}>|\[[^=\n\]]{0,99}\]{1,9})?(?:\[\])?[?!]?"""
+TYPE = rf"{TYPE_NAME}(?:[ \t]?\|[ \t]?{TYPE_NAME}){{0,9}}"
+
+#: A name, an assignment sign, perhaps after a type, and a quoted or bare value.
+#: Behind a type, a bare value needs spaces around the sign, as ``=`` may also be part of a value.
 PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,99})["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,99})["']?"""
+    rf"""(?:\??:[ \t]{{0,9}}{TYPE}(?:[ \t]{{0,9}}=(?=[ \t]{{0,9}}["'])|[ \t]{{1,9}}=(?=[ \t]))|[ \t]*(?::=|=>|=(?!=)|:))[ \t]*"""
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.=-]+))""",
     re.ASCII,
 )
