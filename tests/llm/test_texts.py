@@ -1,6 +1,7 @@
 """Tokens, fingerprints, scans, models and mixing over small invented texts."""
 
 import os
+import random
 import re
 import struct
 from collections import defaultdict
@@ -50,6 +51,33 @@ def test_fingerprints_tell_how_much_of_a_text_stayed():
     assert fingerprints.likeness(mark(""), mark("a")) == 0
 
 
+def test_likeness_counts_what_agrees_between_edits():
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=6000))
+    like = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    assert like(text, text[:200] + "#" + text[201:5800] + "#" + text[5801:]) > 0.95
+    assert like(text, text[:200] + "#" + text[201:3000] + "##" + text[3000:5800] + "#" + text[5801:]) > 0.9
+    assert like(text, text[:3000]) == pytest.approx(0.5, abs=0.03)
+    assert like("a" * 6000, "a" * 3000) == pytest.approx(0.5, abs=0.03)
+    assert like(text, text[::-1]) < 0.01
+
+
+def test_likeness_is_the_share_of_bytes_in_equal_blocks():
+    rng = random.Random(6)
+    for _ in range(300):
+        a = bytes(rng.choices(b"ab", k=rng.randrange(400)))
+        b = bytes(c if rng.random() < 0.9 else 99 for c in a[rng.choice([0, 0, 3]) :]) + a[: rng.choice([0, 5, 90])]
+        step = max(fingerprints.step_of(len(a)), fingerprints.step_of(len(b)))
+        in_a, in_b = set(), set()
+        for k in range(0, min(len(a), len(b)) // step * step, step):
+            for i, j in ((k, k), (len(a) - k - step, len(b) - k - step)):
+                if a[i : i + step] == b[j : j + step]:
+                    in_a.update(range(i, i + step))
+                    in_b.update(range(j, j + step))
+        want = 1 if a == b else min(len(in_a), len(in_b)) / max(len(a), len(b), 1)
+        assert fingerprints.likeness(*(fingerprints.fingerprint(t.decode()) for t in (a, b))) == pytest.approx(want)
+
+
 def test_license_notices(spark):
     texts = [None, "", "Under the MIT  License; see CC-BY 4.0. mit license", "licensed under the GNU General Public License, version 3", "with no notice"]
     rows = {r.doc_id: r for r in license_scan.scan(table(spark, texts)).collect()}

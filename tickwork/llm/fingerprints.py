@@ -7,9 +7,11 @@ places is found by binary search over span lengths.
 
 A **fingerprint** is a thinned copy of these arrays. It holds the length of the text and
 hashes of its prefixes and suffixes at up to ``POINTS`` lengths, multiples of a power of two,
-so that texts of different lengths share points. From two fingerprints, binary search gives
-how far the texts agree from the front and from the back, up to one step. Their ``likeness``
-is that agreement as a share of the longer text.
+so that texts of different lengths share points. The difference of two neighbouring points
+belongs to the block between them, so two fingerprints tell which blocks agree at equal
+distances from the front or from the back, also between and after edits. Their ``likeness`` is
+what these blocks cover, as a share of the longer text. A part that moved against both ends does
+not count, as the points no longer fall on the same bytes.
 
 Equal texts have equal fingerprints and likeness 1. A null text counts as empty.
 """
@@ -92,20 +94,36 @@ def fingerprint(text: str) -> str:
     return f"{len(data)}:{front}:{back}:{int(hashes.prefix[-1]):08x}{int(reverse.prefix[-1]):08x}"
 
 
+def blocks(hashes: str, every: int, count: int) -> np.ndarray:
+    """What each of the first ``count`` blocks adds to the hash; a block spans ``every`` points."""
+    points = np.frombuffer(bytes.fromhex(hashes), ">u4").astype(np.int64)[every - 1 :: every][:count]
+    return np.diff(points, prepend=0) % PRIME
+
+
+def covered(size: int, step: int, front: np.ndarray, back: np.ndarray) -> int:
+    """How many bytes lie in the marked blocks, of which some are counted from the front and some from the back."""
+    # A block from the back lies across two from the front, with this many bytes in the later one.
+    later, whole = size % step, size // step
+    marked = np.zeros(whole + 1, bool)
+    marked[: len(front)] = front
+    at = whole - 1 - np.flatnonzero(back)
+    twice = (step - later) * marked[at].sum() + later * marked[at + 1].sum()
+    return int(step * (front.sum() + back.sum()) - twice)
+
+
 def likeness(left: str, right: str) -> float:
-    """The share of the longer text that agrees from the front and the back (0 to 1)."""
+    """The share of the longer text that agrees at equal distances from the front or the back (0 to 1)."""
     if left == right:
         return 1.0
     (size, *ends), (other_size, *other_ends) = left.split(":")[:3], right.split(":")[:3]
     sizes = int(size), int(other_size)
     steps = [step_of(n) for n in sizes]
     step = max(steps)
-    at = lambda hashes, own, n: hashes[8 * (n * step // own) - 8 : 8 * (n * step // own)]
-    same = sum(
-        step * agreement(min(sizes) // step, lambda n: at(a, steps[0], n) == at(b, steps[1], n))
-        for a, b in zip(ends, other_ends)
+    count = min(sizes) // step
+    front, back = (
+        blocks(a, step // steps[0], count) == blocks(b, step // steps[1], count) for a, b in zip(ends, other_ends)
     )
-    return min(1.0, min(same, *sizes) / max(*sizes, 1))
+    return min(covered(n, step, front, back) for n in sizes) / max(*sizes, 1)
 
 
 @F.pandas_udf(T.StringType())
