@@ -88,6 +88,14 @@ def test_license_notices(spark):
     assert (rows[3].base_labels, rows[3].labels) == ("gpl", "gpl,gpl-3")
 
 
+def test_license_notices_of_rows_without_an_id_of_their_own(spark):
+    rows = [(7, "the MIT License"), (7, "the MIT License"), (7, "GPL v3 or"), (None, "see the Apache License 2.0"), (None, None)]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(((r.doc_id or 0, r.n_words, r.n_base, r.labels) for r in found)) == [
+        (0, 0, 0, ""), (0, 6, 1, "apache,apache-2.0"), (7, 3, 0, "gpl-3"), (7, 3, 1, "mit"), (7, 3, 1, "mit"),
+    ]
+
+
 def test_every_license_rule_finds_its_words_on_separate_lines(spark):
     plain = {"(?: (?:version|v|only))?": " version", "(?: | v|v)": " ", "(?: 0)?": "", "(?: only| or later)?": "",
              "(?:ative)?": "", "[cs]": "s", " ?": " "}

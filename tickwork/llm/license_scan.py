@@ -8,7 +8,8 @@ Detections overlap: ``licensed under the gnu general public license version 3``
 One that lies within another is dropped, and of two at the same place the rule that comes
 first wins. The base phrases are exempt and always reported.
 
-A null text counts as empty and has no words.
+A null text counts as empty and has no words. Every row is a document of its own, also where a
+``doc_id`` is repeated or null.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwork.sources.store import run_folder, table_path, write_table
+
 #: Letters, digits and everything beyond ASCII make up words.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
@@ -147,27 +150,30 @@ def scan(documents: DataFrame) -> DataFrame:
                 F.when(hinted, _places(words, keywords)).otherwise(none).alias("places"),
             ),
         ).alias("of"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    # Row numbers are written before rows are told apart by them: a task that runs again could number them anew.
+    rows = write_table(rows, table_path(run_folder(documents, "license_scan"), "places"))
     # A place without words stands for the document itself, so that none is lost.
     itself = F.array(F.struct(F.lit(-1).alias("start"), F.lit("").alias("ahead")))
-    places = rows.select("doc_id", F.col("of.n_words").alias("n_words"), F.explode(F.concat(itself, "of.places")).alias("at"))
-    places = places.select("doc_id", "n_words", "at.*").withColumn("keyword", F.substring_index("ahead", " ", 1))
+    places = rows.select("row", "doc_id", F.col("of.n_words").alias("n_words"), F.explode(F.concat(itself, "of.places")).alias("at"))
+    places = places.select("row", "doc_id", "n_words", "at.*").withColumn("keyword", F.substring_index("ahead", " ", 1))
     found = places.join(F.broadcast(rules), "keyword", "left").withColumn(
         "notice", F.expr("regexp_extract(ahead, concat('^(', pattern, ')(?: |$)'), 1)")
     ).where((F.col("start") < 0) | (F.col("notice") != ""))
     found = found.select(
-        "doc_id", "n_words", F.when(F.col("start") >= 0, F.col("start")).alias("start"), "label", "confidence", "priority",
+        "row", "doc_id", "n_words", F.when(F.col("start") >= 0, F.col("start")).alias("start"), "label", "confidence", "priority",
         (F.col("start") + F.size(F.split("notice", " "))).alias("end"), F.coalesce("base", F.lit(False)).alias("base"),
     )
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "priority").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end"), "priority").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max(F.when(~F.col("base"), F.col("end"))).over(earlier)
     found = found.withColumn("kept", F.col("base") | (F.col("end") > F.coalesce(reached, F.lit(0))))
     base, kept = F.col("base"), F.col("kept")
     joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         joined(base).alias("base_labels"), joined(kept).alias("labels"),
         F.coalesce(F.max(F.when(kept, F.col("confidence"))), F.lit(0.0)).alias("score"),
-    )
+    ).drop("row")
