@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.llm import (
-    bpe, exact_dedup, language_id, license_scan, quality_rules, secret_scan, shingle_join, source_mixing, url_filter,
+    bpe, exact_dedup, language_id, license_scan, quality_rules, secret_scan, shingle_join, source_mixing, url_filter, whitening,
 )
 from tickwork.sources.tables import read_table
 
@@ -95,3 +95,23 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page is allowed, by its address."""
     return url_filter.judge(read_table(spark, tables_dir, "pages"), url_filter.PAGE_RULES)
+
+
+def fixed_point(embedding: Column) -> Column:
+    """An embedding as whole numbers of 1/1024 above a floor; null if an entry is missing or not finite."""
+    usable = F.forall(embedding, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.when(usable, F.transform(embedding, lambda c: F.floor(c.cast("double") * 1024) + 100_000))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on its eight leading components, with how much each component explains."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", fixed_point(F.col("embedding")).alias("vector")).where("vector is not null")
+    fitted = whitening.fit(vectors, most=8)
+    error = whitening.identity_error(vectors, fitted)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
