@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.llm import (
-    bpe, exact_dedup, language_id, license_scan, quality_rules, secret_scan, shingle_join, source_mixing, url_filter, whitening,
+    bpe, exact_dedup, language_id, license_scan, personal_data as personal, quality_rules, secret_scan, shingle_join, source_mixing,
+    url_filter, whitening,
 )
 from tickwork.sources.tables import read_table
 
@@ -115,3 +116,15 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
         explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where, as ``kind:start:end``."""
+    found = personal.scan(_documents(spark, tables_dir), personal.learn(spark))
+    count = lambda kind: F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+    return found.select(
+        "doc_id", *map(count, personal.BASE_KINDS),
+        F.sha2(listed(F.filter("findings", lambda f: f.base)), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"),
+        *map(count, personal.JUDGED_KINDS),
+    )
