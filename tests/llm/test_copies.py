@@ -107,3 +107,35 @@ def test_documents_without_an_id_pass_both_searches_for_copies(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_exact_copies(spark, documents, ""), "")
     assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
+def test_joins_of_a_large_group_grow_with_its_size(spark, monkeypatch):
+    """200 edited copies of one text, many of them just too far apart to link, leave few pairs to compare at the end."""
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(400)], []
+    for _ in range(200):
+        text = list(base)
+        for at in rng.sample(range(400), rng.randrange(2, 14)):
+            text[at] = f"x{rng.randrange(10_000)}"
+        texts.append(" ".join(text))
+    joined, pairs_apart = [], shingle_join.pairs_apart
+    monkeypatch.setattr(shingle_join, "pairs_apart", lambda *of: joined.append(pairs_apart(*of)) or joined[-1])
+    groups = {row.doc_id: row.component_id for row in shingle_join.near_copies(table(spark, texts)).collect()}
+    assert joined[0].distinct().count() <= len(texts) and joined[0].count() <= 50 * len(texts)
+    sets, root = sets_of(texts, 5), list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert groups == dict(enumerate(root))
+
+
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, text), (5, text + " end"), (5, "a text of its own"), (None, "another one"), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = [row.text for row in kept.collect()]
+    assert len(texts) == 5 and {"a text of its own", "another one", None, ""} <= set(texts)

@@ -14,10 +14,11 @@ their size:
 The boundary lies where listing subsets starts to cost more than scanning lists. Sets just
 below it do both, to meet their large partners.
 
-Lists are not expanded into pairs. Each member is first compared with the smallest member,
-which joins up a group of near copies of any size in one pass. Only members that this leaves
-in other components are then compared with the rest of their list, behind a bitmap test
-that never rejects a link. Every accepted link is verified on the full sets.
+Lists are not expanded into pairs. All members of a list are first compared with one, the member
+of most lists, which joins up most of a group of near copies of any size; this is done ``STARS``
+times with other members. Only those that are still in other components are then compared
+with the rest of their list, behind bitmap tests that never reject a link and leave few other
+pairs. Every accepted link is verified on the full sets.
 
 Words are separated by ASCII white space, and A-Z count as lower case. A text with fewer
 words than a shingle has them all as its only shingle. A text without words, or a null
@@ -34,7 +35,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -53,6 +54,9 @@ KEY_BITS = 48
 #: Words of 64 bits in the parity bitmap that sifts pairs first. Those it leaves meet a wider one.
 BITMAP = 4
 
+#: How often every list is compared through one member before all pairs that are left are compared.
+STARS = 2
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -207,7 +211,7 @@ def may_link(link: Threshold, a: str, b: str, differences: Column | None = None)
 
 def wide_differences(a: str, b: str) -> Column:
     """Differing bits of two wide bitmaps. One of twice the words is folded; sizes that link are never further apart."""
-    a, b = F.col(f"{a}.bits"), F.col(f"{b}.bits")
+    a, b = F.col(a), F.col(b)
     half = lambda bits: (F.size(bits) / 2).cast("int")
     fold = lambda bits: F.zip_with(
         F.slice(bits, 1, half(bits)), F.slice(bits, half(bits) + 1, half(bits)), lambda x, y: x.bitwiseXOR(y)
@@ -223,7 +227,7 @@ def verified(
     """The pairs ``a``, ``b`` whose full sets link; the wide bitmaps spare most others the comparison."""
     facts = signed.select(F.col("doc_id").alias("id"), F.struct("size", F.col("wide_bits").alias("bits")).alias("of"))
     pairs = pairs.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b")
-    pairs = pairs.where(may_link(link, "x", "y", wide_differences("x", "y"))).select("a", "b")
+    pairs = pairs.where(may_link(link, "x", "y", wide_differences("x.bits", "y.bits"))).select("a", "b")
     pairs = write_table(pairs, table_path(folder, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = write_table(shingle_table(documents.join(wanted, "doc_id", "left_semi"), size), table_path(folder, "sets"))
@@ -233,6 +237,25 @@ def verified(
     return write_table(both.where(shared * 100 >= union * link.percent).select("a", "b"), table_path(folder, "links"))
 
 
+def lists_apart(lists: DataFrame, joined: DataFrame) -> DataFrame:
+    """The lists whose members do not all lie in one component yet, with each member's ``root`` and the list's ``main`` one."""
+    lists = lists.select("key", "id", "lists").join(joined.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    roots = lists.groupBy("key").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.max_by("root", F.struct("lists", "id")).alias("main")
+    )
+    return lists.join(roots.where("least != most").select("key", "main"), "key")
+
+
+def pairs_apart(members: DataFrame, link: Threshold) -> DataFrame:
+    """Pairs ``a``, ``b`` of members of one list that lie in different components and may link."""
+    x, y = members.where("root != main").alias("l"), members.alias("r")
+    once = (F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id"))
+    apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.root") != F.col("r.root")) & once
+    # The narrow bitmaps are quick to compare and leave few pairs for the wide ones.
+    close = may_link(link, "l.of", "r.of") & may_link(link, "l.of", "r.of", wide_differences("l.of.wide_bits", "r.of.wide_bits"))
+    return x.join(y, apart & close).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+
+
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
@@ -256,24 +279,25 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     shared = write_table(shared, table_path(folder, "keys"))
     lists = entries.join(shared, "key").join(class_of.select("doc_id", "id"), "doc_id").select("key", "id").distinct()
     lists = write_table(lists, table_path(folder, "shared"))
-    heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    heads = write_table(heads, table_path(folder, "heads"))
-    lists = write_table(lists.join(heads, "key"), table_path(folder, "lists"))
-    spokes = lists.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    spokes = spokes.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b").where(may_link(link, "x", "y"))
-    links = verified(spokes.select("a", "b"), signed, documents, size, link, table_path(folder, "spokes"))
-    joined = components(links, table_path(folder, "joined"))
-
-    # Members that are not connected with the smallest, with the rest of their list.
-    members = lists.where("members > 2").join(facts, "id")
-    members = members.join(joined.toDF("id", "root"), "id", "left").join(joined.toDF("head", "head_root"), "head", "left")
-    members = members.select(
-        "key", "id", F.col("of"), F.coalesce("root", "id").alias("root"), F.coalesce("head_root", "head").alias("head_root")
-    )
-    members = write_table(members, table_path(folder, "members"))
-    x, y = members.where("root != head_root").alias("l"), members.alias("r")
-    apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.root") != F.col("r.root")) & may_link(link, "l.of", "r.of")
-    rest = x.join(y, apart).select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    lists = lists.withColumn("lists", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    lists = write_table(lists, table_path(folder, "lists"))
+
+    joined = None
+    for turn in range(STARS):
+        at = table_path(folder, f"star-{turn}")
+        heads = lists.groupBy("key").agg(F.max_by("id", F.struct("lists", "id")).alias("head"))
+        heads = write_table(heads, table_path(at, "heads"))
+        lists = write_table(lists.select("key", "id", "lists").join(heads, "key").where("id != head"), table_path(at, "lists"))
+        spokes = lists.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+        spokes = spokes.join(facts.toDF("a", "x"), "a").join(facts.toDF("b", "y"), "b").where(may_link(link, "x", "y"))
+        links = verified(spokes.select("a", "b"), signed, documents, size, link, table_path(at, "spokes"))
+        joined = components(links if joined is None else links.unionByName(joined.toDF("a", "b")), table_path(at, "joined"))
+        lists = write_table(lists_apart(lists, joined), table_path(at, "apart"))
+        if lists.isEmpty():
+            break
+
+    members = lists.join(signed.select(F.col("doc_id").alias("id"), F.struct("size", "bits", "wide_bits").alias("of")), "id")
+    rest = pairs_apart(write_table(members, table_path(folder, "members")), link).distinct()
     more = verified(rest, signed, documents, size, link, table_path(folder, "rest"))
     if not more.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(more), table_path(folder, "rejoined"))
