@@ -27,9 +27,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    groups = shingle_join.near_copies(docs, size=5, percent=80)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by id and text, as ids may be repeated or null. Equal rows stay or go together.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = shingle_join.near_copies(docs.select(row.alias("doc_id"), "text"), size=5, percent=80)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("row"))
+    return docs.join(copies, row == F.col("row"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
