@@ -22,6 +22,13 @@ def test_market_beta(spark):
     assert found["C"] == (1, None, None)
 
 
+def test_market_beta_of_a_symbol_whose_returns_are_all_equal(spark):
+    rows = [("A", _day(i), r) for i, r in enumerate([0.1, 0.2, -0.1])] + [("B", _day(i), 0.25) for i in range(3)]
+    result = market_beta(spark.createDataFrame(rows, "symbol string, date date, returns double"))
+    found = {r.symbol: (r.days, r.beta, r.correlation) for r in result.collect()}
+    assert found["B"] == (3, pytest.approx(0.0), None) and found["A"][2] == pytest.approx(1.0)
+
+
 def test_returns_after_signals(spark):
     closes = [10.0, 11.0, 0.0, 12.0, 6.0, 9.0]
     rsi = [20.0, 30.0, 10.0, 80.0, None, 25.0]

@@ -131,17 +131,26 @@ def market_beta(returns: DataFrame) -> DataFrame:
     rows = returns.where(F.col("returns").isNotNull())
     market = rows.groupBy("date").agg(F.avg("returns").alias("market"))
     varies = lambda c: F.max(c) - F.min(c) > TIE_TOLERANCE * F.greatest(F.abs(F.max(c)), F.abs(F.min(c)))
+    # Spark's own corr divides by zero, before a condition can prevent it, where one side never varies.
+    correlation = F.try_divide(F.covar_pop("returns", "market"), F.stddev_pop("returns") * F.stddev_pop("market"))
     return (
         rows.join(market, "date")
         .groupBy("symbol")
         .agg(
             F.count(F.lit(1)).alias("days"),
             F.when(varies("market"), F.try_divide(F.covar_pop("returns", "market"), F.var_pop("market"))).alias("beta"),
-            F.when(varies("market") & varies("returns"), F.corr("returns", "market")).alias("correlation"),
+            F.when(varies("market") & varies("returns"), correlation).alias("correlation"),
         )
     )
 
 
+def forward_returns(rows: DataFrame) -> DataFrame:
+    """The rows with the ``target_date`` of their symbol's next row and the ``actual_return`` until then; null on its last."""
+    following = Window.partitionBy("symbol").orderBy("date")
+    later = F.lead("close").over(following)
+    return rows.withColumn("target_date", F.lead("date").over(following)).withColumn("actual_return", F.try_divide(later, F.col("close")) - 1)
+
+
 #: Signals whose later returns are compared; ``any_day`` is what they are compared with.
 SIGNALS = ["oversold", "overbought", "cross_up", "cross_down", "above_band", "below_band", "any_day"]
 

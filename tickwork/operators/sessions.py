@@ -69,15 +69,15 @@ def closed_or_short_days(exceptions: DataFrame) -> DataFrame:
     )
 
 
-def full_day_gate(requests: DataFrame, exceptions: DataFrame) -> DataFrame:
+def full_day_gate(requests: DataFrame, exceptions: DataFrame, *more: str) -> DataFrame:
     """Refresh requests whose run date (as_of) is a full session.
 
     Only as_of counts: a weekday that is neither a holiday nor an early close.
-    Output: request_id, symbol (trimmed, upper-cased), as_of.
+    Output: request_id, symbol (trimmed, upper-cased), as_of, and the columns named in ``more``.
     """
     blocked = closed_or_short_days(exceptions).withColumnRenamed("date", "as_of")
     return (
         requests.where(is_weekday(F.col("as_of")))
         .join(F.broadcast(blocked), "as_of", "left_anti")
-        .select("request_id", normalise_symbol(F.col("symbol")).alias("symbol"), "as_of")
+        .select("request_id", normalise_symbol(F.col("symbol")).alias("symbol"), "as_of", *more)
     )

@@ -25,16 +25,17 @@ def append_new_feature_rows(
     return staged
 
 
-def nightly_refresh_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nightly_refresh_features(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Gated incremental refresh, then features of the symbols that gained bars.
 
+    With a ``store`` location, every night continues from the bars that the last one published.
     When no symbol gained bars nothing is written and no feature work runs.
     """
-    store, added, run_dir = run_incremental_refresh(spark, tables_dir)
+    bars, added, run_dir = run_incremental_refresh(spark, tables_dir, store)
     if run_dir is None:
-        return spark.createDataFrame([], feature_schema(store))
+        return spark.createDataFrame([], feature_schema(bars))
     changed = added.select("symbol").distinct()
-    features = feature_table(store.join(changed, "symbol", "left_semi"), FEATURE_START, SCREEN_END)
+    features = feature_table(bars.join(changed, "symbol", "left_semi"), FEATURE_START, SCREEN_END)
     return write_table(features.select(*FEATURE_TABLE_COLUMNS), table_path(run_dir, "features"))
 
 

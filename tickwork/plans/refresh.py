@@ -7,15 +7,18 @@ the store as loaded. Quarantine tables and run reports land beside the store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwork.operators import merge, refresh
+from tickwork.operators import merge, refresh, replay
 from tickwork.operators.sessions import full_day_gate as gate_requests
 from tickwork.plans.bars import loaded_bars
 from tickwork.sources import frames, payloads
 from tickwork.sources.landed import typed_landed_bars, typed_landed_rows
-from tickwork.sources.store import publish, run_folder, table_path, write_table
+from tickwork.sources.store import publish, published, run_folder, table_path, write_table
 from tickwork.sources.tables import read_table
 
 
@@ -107,6 +110,28 @@ def refresh_incremental(spark: SparkSession, tables_dir: str, store: str | None
     return bars
 
 
+def refresh_replay(
+    spark: SparkSession, tables_dir: str, store: str | None = None, until: dt.datetime | None = None
+) -> DataFrame:
+    """Build the bar store from nothing by replaying every refresh, each bar with the request that added it.
+
+    With a ``store`` location, the replay continues from the bars published there; requests
+    that have been replayed before add nothing. ``until`` leaves out later requests.
+    """
+    requests = _requests(spark, tables_dir)
+    if until is not None:
+        requests = requests.where(F.col("requested_at") <= F.lit(until))
+    run_dir = run_folder(requests, "refresh_replay")
+    location = store or table_path(run_dir, "store")
+    landed, stored = _landed_rows(spark, tables_dir), published(spark, location)
+    runs = replay.productive_runs(requests, _exceptions(spark, tables_dir), landed, stored)
+    added = replay.replayed_bars(write_table(runs, table_path(run_dir, "runs")), landed)
+    added = write_table(added, table_path(run_dir, "additions"))
+    if stored is None:
+        return publish(added, location)
+    return stored if added.isEmpty() else publish(stored.unionByName(added, allowMissingColumns=True), location)
+
+
 def changed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = loaded_bars(spark, tables_dir)
     windows = _written_windows(spark, tables_dir, bars, "changed_symbols")
@@ -182,10 +207,13 @@ def snapshot_new_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.snapshot_new_dates(loaded_bars(spark, tables_dir), payloads.payload_bars(_responses(spark, tables_dir)))
 
 
-def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot refresh: quarantine rejected responses, add missing days, write a new store."""
+def refresh_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Snapshot refresh: quarantine rejected responses, add missing days, write a new store.
+
+    A ``store`` location is read and published as by :func:`run_incremental_refresh`.
+    """
     responses = _responses(spark, tables_dir)
-    bars = loaded_bars(spark, tables_dir)
+    bars = loaded_bars(spark, tables_dir, store)
     run_dir = run_folder(bars, "refresh_snapshot")
     write_table(payloads.rejected_responses(responses), table_path(run_dir, "rejected"))
     added = write_table(
@@ -193,7 +221,8 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     if added.isEmpty():
         return bars
-    return write_table(refresh.refresh_snapshot(bars, added), table_path(run_dir, "bars"))
+    merged = refresh.refresh_snapshot(bars, added)
+    return publish(merged, store) if store else write_table(merged, table_path(run_dir, "bars"))
 
 
 def vendor_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +237,8 @@ def vendor_frame_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.vendor_frame_flatten(read_table(spark, tables_dir, "frame_downloads"))
 
 
-def refresh_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = loaded_bars(spark, tables_dir)
+def refresh_from_frames(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge vendor frames into the bars, which are read from and published at ``store`` if given."""
+    bars = loaded_bars(spark, tables_dir, store)
     merged = refresh.refresh_from_frames(bars, vendor_frame_flatten(spark, tables_dir))
-    return write_table(merged, table_path(run_folder(bars, "refresh_from_frames"), "bars"))
+    return publish(merged, store) if store else write_table(merged, table_path(run_folder(bars, "refresh_from_frames"), "bars"))

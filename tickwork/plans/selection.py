@@ -13,11 +13,12 @@ import os
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators import forest, group_forest, sampling
+from tickwork.operators.screens import forward_returns
 from tickwork.plans.bars import feature_table
 from tickwork.schema import CALENDAR_COLUMNS, PREDICTORS, TARGET
 from tickwork.sources.store import run_folder, table_path, write_table
@@ -34,6 +35,9 @@ MAX_DEPTH = 6
 MIN_SYMBOL_ROWS = 50
 # Last day that the forest learns from when its error is measured on later ones.
 TRAIN_UNTIL = "2024-06-30"
+# First years of the blocks that returns are forecast for, each by a forest of its own.
+FORECAST_BLOCKS = (2006, 2011, 2016, 2021)
+ROWS_PER_TASK = 100_000
 # What the forest may see when its error is measured. The moving average and the
 # price's ratio to it give away the same day's close.
 PREDICTOR_SETS = {
@@ -96,12 +100,12 @@ def assembled(features: DataFrame, predictors: list[str] = PREDICTORS) -> DataFr
 
 def fit_forest(
     features: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
-    predictors: list[str] = PREDICTORS,
+    predictors: list[str] = PREDICTORS, target: str = TARGET,
 ):
-    """Train the regression forest on all rows: predictors against same-day close."""
+    """Train the regression forest on all rows: predictors against same-day close, or another ``target``."""
     learner = RandomForestRegressor(
         featuresCol="_x",
-        labelCol=TARGET,
+        labelCol=target,
         numTrees=num_trees,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
@@ -217,6 +221,41 @@ def forest_holdout_error(spark: SparkSession, tables_dir: str, train_until: str
     return reduce(DataFrame.unionByName, results)
 
 
+def walk_forward_forecast(
+    spark: SparkSession, tables_dir: str, blocks: tuple[int, ...] = FORECAST_BLOCKS,
+    num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+) -> DataFrame:
+    """Forecast each feature row's return to its symbol's next one, with forests that saw only earlier days.
+
+    ``blocks`` are the first years of the test blocks. A block's forest learns from the rows whose
+    next day lies before the block, so that no return it was shown reaches into it. Its forecasts are null without
+    such rows. Forecasts of a block are written before the next forest is trained.
+    """
+    rows = forward_returns(feature_table(spark, tables_dir))
+    run_dir = run_folder(rows, "walk_forward_forecast")
+    rows = write_table(rows, table_path(run_dir, "labelled"))
+    starts = [F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in blocks]
+    parts = []
+    for i, start in enumerate(starts):
+        train = rows.where((F.col("target_date") < start) & F.col("actual_return").isNotNull())
+        test = rows.where(F.col("date") >= start)
+        test = test.where(F.col("date") < starts[i + 1]) if i + 1 < len(starts) else test
+        train_rows = train.count()
+        predicted = test.withColumn("prediction", F.lit(None).cast("double"))
+        if train_rows:
+            # The number of tasks and their order depend on the training rows alone, and so does the forest.
+            tasks = 8 + train_rows // ROWS_PER_TASK
+            train = train.repartition(tasks, "symbol", "date").sortWithinPartitions("symbol", "date")
+            model = fit_forest(train, num_trees, max_depth, seed, target="actual_return")
+            predicted = model.transform(assembled(test))
+        predicted = predicted.select(
+            *KEYS, "target_date", "actual_return", F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.col("prediction").alias("predicted_return"),
+        )
+        parts.append(write_table(predicted, table_path(run_dir, f"forecast-{blocks[i]}")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the predictors separately for each symbol, under a forest of its own.
 
@@ -247,7 +286,3 @@ def reduced_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(run_dir, "csv")
     write_symbol_csv(reduced, path)
     return csv_lines(spark, path, reduced.schema)
-
-
-def load_model(path: str) -> RandomForestRegressionModel:
-    return RandomForestRegressionModel.load(path)
