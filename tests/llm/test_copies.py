@@ -139,3 +139,8 @@ def test_near_copies_go_by_row_and_not_by_id(spark):
     assert kept.columns == docs.columns
     texts = [row.text for row in kept.collect()]
     assert len(texts) == 5 and {"a text of its own", "another one", None, ""} <= set(texts)
+
+
+def test_thresholds_that_parts_cannot_decide_are_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        shingle_join.near_copies(table(spark, ["a b c"]), percent=60)

@@ -199,3 +199,10 @@ def test_url_rules_and_learned_verdicts(spark):
     assert got[4] == ("a.net", "/es/2", "net/es/", "block")
     assert got[5][:3] == ("com", "", None)
     assert [g[3] for g in got[6:]] == ["block", "allow"]
+
+
+def test_a_phrase_ends_where_its_last_word_ends(spark):
+    # U+0085 is a line separator to regular expressions, but belongs to the word here.
+    texts = [(1, "MIT License\u0085"), (2, "MIT License"), (3, "the MIT License\n"), (4, "MIT\u0085 License")]
+    found = license_scan.scan(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {row.doc_id: row.n_base for row in found.collect()} == {1: 0, 2: 1, 3: 1, 4: 0}

@@ -121,7 +121,7 @@ def _bound(value: Column, use) -> Column:
 
 def _places(words: Column, keywords: list[str]) -> Column:
     """Where a keyword stands: its position and the words from it on, in lower case."""
-    starts = rf"(?i)^(?:{'|'.join(keywords)})$"
+    starts = rf"(?i)^(?:{'|'.join(keywords)})\z"
     marked = F.filter(F.transform(words, lambda w, i: F.when(w.rlike(starts), i)), lambda i: i.isNotNull())
     ahead = lambda i: F.translate(
         F.array_join(F.slice(words, i + 1, REACH), " "), string.ascii_uppercase, string.ascii_lowercase
@@ -159,7 +159,7 @@ def scan(documents: DataFrame) -> DataFrame:
     places = rows.select("row", "doc_id", F.col("of.n_words").alias("n_words"), F.explode(F.concat(itself, "of.places")).alias("at"))
     places = places.select("row", "doc_id", "n_words", "at.*").withColumn("keyword", F.substring_index("ahead", " ", 1))
     found = places.join(F.broadcast(rules), "keyword", "left").withColumn(
-        "notice", F.expr("regexp_extract(ahead, concat('^(', pattern, ')(?: |$)'), 1)")
+        "notice", F.expr("regexp_extract(ahead, concat('^(', pattern, ')(?: |\\\\z)'), 1)")
     ).where((F.col("start") < 0) | (F.col("notice") != ""))
     found = found.select(
         "row", "doc_id", "n_words", F.when(F.col("start") >= 0, F.col("start")).alias("start"), "label", "confidence", "priority",

@@ -54,6 +54,9 @@ KEY_BITS = 48
 #: Words of 64 bits in the parity bitmap that sifts pairs first. Those it leaves meet a wider one.
 BITMAP = 4
 
+#: The least similarity that two sets can be linked at.
+LEAST_PERCENT = 70
+
 #: How often every list is compared through one member before all pairs that are left are compared.
 STARS = 2
 
@@ -259,8 +262,11 @@ def pairs_apart(members: DataFrame, link: Threshold) -> DataFrame:
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
-    ``doc_id`` must be a whole number. Texts under the same one count as linked.
+    ``doc_id`` must be a whole number. Texts under the same one count as linked. ``percent`` is at
+    least ``LEAST_PERCENT``: further apart, sets can differ in more parts than the smaller one fills.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100, not {percent}")
     link, folder = Threshold(percent), run_folder(documents, "near_copies")
     signed = write_table(signatures(documents, size, link), table_path(folder, "signatures"))
     # What a common value is joined with is written first: only then can Spark split the rows of one value over tasks.
