@@ -19,7 +19,7 @@ def test_attributions_add_up_to_mllib_predictions(spark, odd):
     model = selection.fit_forest(rows, num_trees=5, max_depth=4)
     path = os.path.join(tempfile.mkdtemp(prefix="forest-", dir="/tmp"), "model")
     model.write().save(path)
-    table = selection.saved_leaf_table(spark, path)
+    table = selection.saved_forest(spark, path)
     phi = forest.shap_values(rows, table, PREDICTORS, ["symbol", "date"])
     sums = phi.groupBy("symbol", "date").agg(F.sum("phi").alias("phi_sum"), F.count("*").alias("n"))
     preds = model.transform(selection.assembled(rows)).select("symbol", "date", "prediction")

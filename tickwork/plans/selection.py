@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwork.operators import forest, group_forest, sampling
 from tickwork.operators.screens import forward_returns
+from tickwork.operators.tree_shapley import Forest
 from tickwork.plans.bars import feature_table
 from tickwork.schema import CALENDAR_COLUMNS, PREDICTORS, TARGET
 from tickwork.sources.store import run_folder, table_path, write_table
@@ -47,7 +48,7 @@ PREDICTOR_SETS = {
 }
 
 
-def _given(spark: SparkSession, tables_dir: str) -> forest.LeafTable:
+def _given(spark: SparkSession, tables_dir: str) -> Forest:
     return forest.collect_forest(read_table(spark, tables_dir, "forest_nodes"), len(PREDICTORS))
 
 
@@ -71,6 +72,13 @@ def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.shap_summary(shap_values_given_forest(spark, tables_dir))
 
 
+def shap_interactions_given_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pairs of predictors the saved forest uses together, such as two that jointly give away
+    the same day's close: one row per pair, to read before trusting a ranking of single predictors.
+    """
+    return forest.shap_interactions_of_rows(feature_table(spark, tables_dir), _given(spark, tables_dir), PREDICTORS)
+
+
 def reduce_features(features: DataFrame, ranking: DataFrame, k: int = TOP_K) -> DataFrame:
     """Keys, the top ``k`` predictors in rank order, then the target.
 
@@ -128,8 +136,8 @@ def trained_forest(spark: SparkSession, tables_dir: str, job: str, max_depth: in
     return rows, model, model_path
 
 
-def saved_leaf_table(spark: SparkSession, model_path: str) -> forest.LeafTable:
-    """Leaf table of a saved MLlib forest, read from its node data."""
+def saved_forest(spark: SparkSession, model_path: str) -> Forest:
+    """A saved MLlib forest, read from its node data."""
     return forest.collect_forest(spark.read.parquet(os.path.join(model_path, "data")), len(PREDICTORS))
 
 
@@ -146,7 +154,7 @@ def forest_predictions_learned(spark: SparkSession, tables_dir: str) -> DataFram
 
 def feature_ranking_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, model_path = trained_forest(spark, tables_dir, "feature_ranking_learned")
-    table = saved_leaf_table(spark, model_path)
+    table = saved_forest(spark, model_path)
     importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     return forest.rank_features(importance)
 
@@ -160,7 +168,7 @@ def run_selection(
     reduced table read back and the run folder.
     """
     rows, _, model_path = trained_forest(spark, tables_dir, job, max_depth, seed)
-    table = saved_leaf_table(spark, model_path)
+    table = saved_forest(spark, model_path)
     importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     run_dir = os.path.dirname(model_path)
     ranking = write_table(forest.rank_features(importance), table_path(run_dir, "ranking"))
@@ -175,14 +183,14 @@ def shap_values_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     value. The trained forest is saved beside the attributions.
     """
     rows, _, model_path = trained_forest(spark, tables_dir, "shap_values_learned")
-    values = forest.shap_values(rows, saved_leaf_table(spark, model_path), PREDICTORS, KEYS)
+    values = forest.shap_values(rows, saved_forest(spark, model_path), PREDICTORS, KEYS)
     return write_table(values, table_path(os.path.dirname(model_path), "shap_values"))
 
 
 def shap_summary_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The attribution summary of :func:`shap_summary` under the forest trained on all feature rows."""
     rows, _, model_path = trained_forest(spark, tables_dir, "shap_summary_learned")
-    return forest.shap_summary(forest.shap_values(rows, saved_leaf_table(spark, model_path), PREDICTORS, KEYS))
+    return forest.shap_summary(forest.shap_values(rows, saved_forest(spark, model_path), PREDICTORS, KEYS))
 
 
 def select_features(
