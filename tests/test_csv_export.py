@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwork.operators.features import feature_table
 from tickwork.plans import bars
-from tickwork.sources.bar_csv import csv_lines, read_symbol_csv, write_symbol_csv
+from tickwork.sources.bar_csv import csv_lines, read_symbol_csv, replace_symbol_csv, write_symbol_csv
+from tickwork.sources.store import published_folder
 
 
 def _same(a, b):
@@ -44,3 +46,35 @@ def test_null_cells_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="nullcsv-", dir="/tmp"), "csv")
     write_symbol_csv(df, path)
     assert _same(read_symbol_csv(spark, path, df.schema), df)
+
+
+def test_an_export_replaces_the_last_one_as_a_whole(spark, tmp_path):
+    location = str(tmp_path / "export")
+    rows = [("AAA", "2024-01-02", 1.0), ("AAA", "2024-01-03", 2.0), ("BBB", "2024-01-02", 3.0)]
+    first = spark.createDataFrame(rows, "symbol string, date string, close double").withColumn("date", F.to_date("date"))
+    assert published_folder(spark, location) is None
+    replace_symbol_csv(first, location)
+    stored = read_symbol_csv(spark, published_folder(spark, location), first.schema)
+    assert _same(stored, first)
+
+    # The new export reads the one that it replaces, and lacks one of its symbols.
+    replace_symbol_csv(stored.where("symbol = 'AAA'").withColumn("close", F.col("close") + 10), location)
+    now = read_symbol_csv(spark, published_folder(spark, location), first.schema)
+    assert sorted((r.symbol, r.close) for r in now.collect()) == [("AAA", 11.0), ("AAA", 12.0)]
+
+
+def test_a_failed_export_leaves_the_last_one(spark, tmp_path):
+    location = str(tmp_path / "export")
+    table = spark.sql("SELECT 'AAA' AS symbol, DATE '2024-01-02' AS date, 1.0D AS close")
+    kept = replace_symbol_csv(table, location)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_symbol_csv(table.withColumn("close", F.raise_error(F.lit("made to fail")).cast("double")), location)
+    assert published_folder(spark, location) == kept
+    assert _same(read_symbol_csv(spark, kept, table.schema), table)
+
+
+def test_the_bar_export_can_be_repeated_at_one_location(spark, odd, tmp_path):
+    location = str(tmp_path / "export")
+    once = bars.bar_csv_export(spark, odd, location)
+    again = bars.bar_csv_export(spark, odd, location)
+    assert once.count() > 0 and _same(once, again)

@@ -13,7 +13,7 @@ from tickwork.operators import coverage, screens
 from tickwork.operators.features import FEATURE_END, FEATURE_START, feature_table as build_features, latest_row_per_symbol
 from tickwork.operators.indicators import add_indicators
 from tickwork.operators.sessions import trading_sessions as build_sessions
-from tickwork.schema import STORED_BAR_SCHEMA
+from tickwork.schema import BAR_COLUMNS, STORED_BAR_SCHEMA
 from tickwork.sources import history
 from tickwork.sources.store import published, run_folder, table_path, write_table
 from tickwork.sources.tables import read_table
@@ -195,26 +195,27 @@ def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.symbol_coverage(loaded_bars(spark, tables_dir), exceptions, SESSION_START, SESSION_END)
 
 
-def bar_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the loaded store as per-symbol CSV folders and return the lines written."""
-    from tickwork.sources.bar_csv import exported_lines, write_bar_csv
+def bar_csv_export(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Export the loaded store as per-symbol CSV folders and return the lines written.
 
-    bars = loaded_bars(spark, tables_dir)
-    path = table_path(run_folder(bars, "bar_csv_export"), "csv")
-    write_bar_csv(bars, path)
-    return exported_lines(spark, path)
+    With a ``location``, the export replaces the one last made there.
+    """
+    from tickwork.sources.bar_csv import exported_lines, replace_symbol_csv
+
+    bars = loaded_bars(spark, tables_dir).select(*BAR_COLUMNS)
+    return exported_lines(spark, replace_symbol_csv(bars, location or run_folder(bars, "bar_csv_export")))
 
 
-def feature_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_csv_export(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Export the feature table as per-symbol CSV and return the lines written.
 
     Each symbol gets one file with a ``Date``-first header (bar fields
     capitalised, features under their own names) and ascending dates, the
-    layout downstream model code reads. Every export goes to a new location.
+    layout downstream model code reads. With a ``location``, the export
+    replaces the one last made there.
     """
-    from tickwork.sources.bar_csv import csv_lines, write_symbol_csv
+    from tickwork.sources.bar_csv import csv_lines, replace_symbol_csv
 
     features = feature_table(spark, tables_dir)
-    path = table_path(run_folder(features, "feature_csv_export"), "csv")
-    write_symbol_csv(features, path)
+    path = replace_symbol_csv(features, location or run_folder(features, "feature_csv_export"))
     return csv_lines(spark, path, features.schema)

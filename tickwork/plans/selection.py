@@ -282,15 +282,15 @@ def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFram
     return write_table(ranking, table_path(run_dir, "ranking"))
 
 
-def reduced_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reduced_csv_export(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Run the selection and export its reduced table as per-symbol CSV; returns the lines written.
 
     The header is ``Date``, the chosen predictors in rank order, then
-    ``Close``; dates ascend within each symbol's file.
+    ``Close``; dates ascend within each symbol's file. With a ``location``, the
+    export replaces the one last made there.
     """
-    from tickwork.sources.bar_csv import csv_lines, write_symbol_csv
+    from tickwork.sources.bar_csv import csv_lines, replace_symbol_csv
 
     reduced, run_dir = run_selection(spark, tables_dir, "reduced_csv_export")
-    path = table_path(run_dir, "csv")
-    write_symbol_csv(reduced, path)
+    path = replace_symbol_csv(reduced, location or table_path(run_dir, "csv"))
     return csv_lines(spark, path, reduced.schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +50,36 @@ def _publications(spark: SparkSession, location: str) -> DataFrame | None:
         return None
 
 
-def published(spark: SparkSession, location: str) -> DataFrame | None:
-    """The table last published at ``location``, or None before the first time."""
+def published_folder(spark: SparkSession, location: str) -> str | None:
+    """The folder last published at ``location``, or None before the first time."""
     listed = _publications(spark, location)
     newest = None if listed is None else listed.orderBy(F.desc("version")).first()
-    return None if newest is None else spark.read.parquet(table_path(location, newest.folder))
+    return None if newest is None else table_path(location, newest.folder)
 
 
-def publish(table: DataFrame, location: str) -> DataFrame:
-    """Write ``table`` as the next version at ``location`` and make it the published one.
+def publish_folder(spark: SparkSession, location: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder at ``location``, then make it the published one.
 
     A version is listed only once it has been written in full, so a stop midway
-    leaves the last published table readable. One job at a time may publish.
+    leaves the last published folder in place. Older versions stay for readers
+    that have begun with them. One job at a time may publish.
     """
-    spark = table.sparkSession
     listed = _publications(spark, location)
     last = 0 if listed is None else listed.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
     folder = f"version-{last + 1}-{uuid.uuid4().hex}"
-    written = write_table(table, table_path(location, folder))
+    write(table_path(location, folder))
     entry = spark.range(1).select(F.lit(last + 1).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
     entry.write.mode("append").parquet(table_path(location, "published"))
-    return written
+    return table_path(location, folder)
+
+
+def published(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table last published at ``location``, or None before the first time."""
+    folder = published_folder(spark, location)
+    return None if folder is None else spark.read.parquet(folder)
+
+
+def publish(table: DataFrame, location: str) -> DataFrame:
+    """Write ``table`` as the next version at ``location`` and make it the published one."""
+    spark = table.sparkSession
+    return spark.read.parquet(publish_folder(spark, location, lambda path: write_table(table, path)))
