@@ -21,5 +21,14 @@ def test_selection_takes_its_size_and_depth(spark, odd):
     assert len(reduced.columns) == 2 + 3 + 1 and reduced.columns[-1] == "close"
 
 
+def test_the_trained_forest_takes_its_depth_and_seed(spark, odd):
+    def splits(seed):
+        nodes = selection.forest_fit(spark, odd, max_depth=1, seed=seed).select("treeID", "nodeData.*").collect()
+        assert max(n.id for n in nodes) == 2  # a root and its two leaves
+        return sorted((n.treeID, n.split.featureIndex, n.split.leftCategoriesOrThreshold) for n in nodes if n.id == 0)
+
+    assert splits(1) == splits(1) != splits(2)
+
+
 def test_tasks_grow_with_the_rows(spark):
     assert [task_count(spark.range(n)) for n in (0, ROWS_PER_TASK, 10 * ROWS_PER_TASK)] == [1, 2, 11]

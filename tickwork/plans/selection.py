@@ -141,19 +141,25 @@ def saved_forest(spark: SparkSession, model_path: str) -> Forest:
     return forest.collect_forest(spark.read.parquet(os.path.join(model_path, "data")), len(PREDICTORS))
 
 
-def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forest_fit(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """Train and save the forest; returns its saved node table."""
-    _, _, model_path = trained_forest(spark, tables_dir, "forest_fit")
+    _, _, model_path = trained_forest(spark, tables_dir, "forest_fit", max_depth, seed)
     return spark.read.parquet(os.path.join(model_path, "data"))
 
 
-def forest_predictions_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model, _ = trained_forest(spark, tables_dir, "forest_predictions_learned")
+def forest_predictions_learned(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
+    rows, model, _ = trained_forest(spark, tables_dir, "forest_predictions_learned", max_depth, seed)
     return model.transform(assembled(rows)).select(*KEYS, TARGET, "prediction")
 
 
-def feature_ranking_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _, model_path = trained_forest(spark, tables_dir, "feature_ranking_learned")
+def feature_ranking_learned(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
+    rows, _, model_path = trained_forest(spark, tables_dir, "feature_ranking_learned", max_depth, seed)
     table = saved_forest(spark, model_path)
     importance = forest.shap_importance_of_rows(rows, table, PREDICTORS)
     return forest.rank_features(importance)
@@ -175,21 +181,25 @@ def run_selection(
     return write_table(reduce_features(rows, ranking, k), table_path(run_dir, "reduced")), run_dir
 
 
-def shap_values_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shap_values_learned(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """Per-row Shapley attributions under the forest trained on all feature rows.
 
     One row per (feature row, predictor): symbol, date, feature, value, phi;
     the attributions of a row sum to its prediction minus the forest's base
     value. The trained forest is saved beside the attributions.
     """
-    rows, _, model_path = trained_forest(spark, tables_dir, "shap_values_learned")
+    rows, _, model_path = trained_forest(spark, tables_dir, "shap_values_learned", max_depth, seed)
     values = forest.shap_values(rows, saved_forest(spark, model_path), PREDICTORS, KEYS)
     return write_table(values, table_path(os.path.dirname(model_path), "shap_values"))
 
 
-def shap_summary_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shap_summary_learned(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """The attribution summary of :func:`shap_summary` under the forest trained on all feature rows."""
-    rows, _, model_path = trained_forest(spark, tables_dir, "shap_summary_learned")
+    rows, _, model_path = trained_forest(spark, tables_dir, "shap_summary_learned", max_depth, seed)
     return forest.shap_summary(forest.shap_values(rows, saved_forest(spark, model_path), PREDICTORS, KEYS))
 
 
@@ -201,7 +211,10 @@ def select_features(
     return reduced
 
 
-def forest_holdout_error(spark: SparkSession, tables_dir: str, train_until: str = TRAIN_UNTIL) -> DataFrame:
+def forest_holdout_error(
+    spark: SparkSession, tables_dir: str, train_until: str = TRAIN_UNTIL,
+    max_depth: int = MAX_DEPTH, seed: int = SEED,
+) -> DataFrame:
     """The forest's error on days after ``train_until``, for each of ``PREDICTOR_SETS``.
 
     ``previous_close_mae`` is the error of taking yesterday's close, to compare with.
@@ -215,7 +228,8 @@ def forest_holdout_error(spark: SparkSession, tables_dir: str, train_until: str
         guess = F.lit(None).cast("double").alias("prediction")
         scored = test.select("*", guess)
         if train_rows:
-            scored = fit_forest(train, predictors=predictors).transform(assembled(test, predictors))
+            model = fit_forest(train, max_depth=max_depth, seed=seed, predictors=predictors)
+            scored = model.transform(assembled(test, predictors))
         miss = F.col("prediction") - F.col(TARGET)
         results.append(scored.agg(
             F.lit(name).alias("predictor_set"),
@@ -264,7 +278,9 @@ def walk_forward_forecast(
     return reduce(DataFrame.unionByName, parts)
 
 
-def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_ranking_per_symbol(
+    spark: SparkSession, tables_dir: str, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """Rank the predictors separately for each symbol, under a forest of its own.
 
     Symbols never share a model, so price level across symbols cannot drive
@@ -276,13 +292,16 @@ def feature_ranking_per_symbol(spark: SparkSession, tables_dir: str) -> DataFram
     rows = feature_table(spark, tables_dir)
     run_dir = run_folder(rows, "feature_ranking_per_symbol")
     importance = group_forest.importance_by_group(
-        rows, "symbol", PREDICTORS, TARGET, NUM_TREES, MAX_DEPTH, SEED, MIN_SYMBOL_ROWS
+        rows, "symbol", PREDICTORS, TARGET, NUM_TREES, max_depth, seed, MIN_SYMBOL_ROWS
     )
     ranking = group_forest.rank_within_groups(importance, "symbol")
     return write_table(ranking, table_path(run_dir, "ranking"))
 
 
-def reduced_csv_export(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+def reduced_csv_export(
+    spark: SparkSession, tables_dir: str, location: str | None = None,
+    max_depth: int = MAX_DEPTH, seed: int = SEED,
+) -> DataFrame:
     """Run the selection and export its reduced table as per-symbol CSV; returns the lines written.
 
     The header is ``Date``, the chosen predictors in rank order, then
@@ -291,6 +310,6 @@ def reduced_csv_export(spark: SparkSession, tables_dir: str, location: str | Non
     """
     from tickwork.sources.bar_csv import csv_lines, replace_symbol_csv
 
-    reduced, run_dir = run_selection(spark, tables_dir, "reduced_csv_export")
+    reduced, run_dir = run_selection(spark, tables_dir, "reduced_csv_export", TOP_K, max_depth, seed)
     path = replace_symbol_csv(reduced, location or table_path(run_dir, "csv"))
     return csv_lines(spark, path, reduced.schema)
