@@ -206,3 +206,25 @@ def test_a_phrase_ends_where_its_last_word_ends(spark):
     texts = [(1, "MIT License\u0085"), (2, "MIT License"), (3, "the MIT License\n"), (4, "MIT\u0085 License")]
     found = license_scan.scan(spark.createDataFrame(texts, "doc_id long, text string"))
     assert {row.doc_id: row.n_base for row in found.collect()} == {1: 0, 2: 1, 3: 1, 4: 0}
+
+
+def test_base_license_phrases_equal_a_plain_search(spark):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    rng = random.Random(11)
+    parts = ["GNU", "general", "Public", "license", "LICENSE", "Apache", "cc", "BY", "mit", "licenses", "é", "x1"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "\n", "-", ", ", "_", "\x85"]) for _ in range(40)) for _ in range(200)]
+    texts += [None, "", "MIT License", "mit license " * 500]
+    rows = {row.doc_id: row for row in license_scan.scan(table(spark, texts)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [
+            (at, label) for phrase, label in phrases.items() for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        starts = [at for at, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+        row = rows[i]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == want
+        assert {x for _, x in places} <= set(row.labels.split(","))
