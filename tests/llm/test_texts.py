@@ -228,3 +228,24 @@ def test_base_license_phrases_equal_a_plain_search(spark):
         row = rows[i]
         assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == want
         assert {x for _, x in places} <= set(row.labels.split(","))
+
+
+def test_url_rules_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    hosts = ["com", "Example.com", "www.example.COM", "a.www.example.com", "badexample.com", "x.net", "net", "net.org", ""]
+    paths = ["", "/", "/en", "/en/", "/en/a?b=/es/", "/es/1#/fr/", "/fr/", "?/en/", "#x", "/EN/"]
+    urls = [rng.choice(["http://", "https://", "://", ""]) + rng.choice(hosts) + rng.choice(paths) for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {row.page_id: row for row in url_filter.judge(pages, url_filter.PAGE_RULES).collect()}
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    for i, url in enumerate(urls):
+        rest = url.partition("://")[2]
+        host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
+        host = host.lower()
+        fits = [
+            rule for rule in rules
+            if ("." + host).endswith("." + rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])
+        ]
+        rule = max(fits, key=len, default=None)
+        assert (rows[i].host, rows[i].path, rows[i].rule) == (host, path, rule)
+        assert rows[i].verdict == rules[rule] if rule else rows[i].verdict in ("allow", "block")
