@@ -51,3 +51,11 @@ def test_deliveries_are_filtered_before_they_move(spark, odd):
     landed = plan[: plan.index("landed_bars")].splitlines()
     path = [line for line in landed if "Join" in line or "Exchange hashpartitioning" in line]
     assert "BroadcastHashJoin" in path[-1] or "BroadcastHashJoin" in path[-2]
+
+
+def test_months_of_fetch_windows_are_not_broadcast(spark, odd):
+    """A window of decades has hundreds of months; only whole windows are small."""
+    plan = _final_plan(refresh.landed_range_scan(spark, odd))
+    broadcast = [part.split("Exchange hashpartitioning")[0] for part in plan.split("BroadcastExchange")[1:]]
+    assert broadcast and not any("Generate explode(sequence" in part for part in broadcast)
+    assert "SortMergeJoin" in plan

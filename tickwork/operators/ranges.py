@@ -4,6 +4,10 @@ Spark has no native range join. Each window ``[start, end)`` is expanded to the
 calendar months it touches and joined to rows on (symbol, month), then the exact
 range is applied. A symbol with many rows is spread over its months, so no task
 receives a whole hot symbol, and each (window, row) pair meets once.
+
+A window over decades becomes hundreds of rows, which Spark's size estimate does
+not see. The join therefore asks for a merge of both sides: a broadcast would
+gather every month of every window on the driver.
 """
 
 from __future__ import annotations
@@ -31,5 +35,5 @@ def join_rows_in_windows(
         ),
     )
     keyed = rows.withColumn("_bin", _month(F.col("date")))
-    joined = binned.join(keyed, ["symbol", "_bin"], "inner")
+    joined = binned.hint("merge").join(keyed, ["symbol", "_bin"], "inner")
     return joined.where((F.col("date") >= F.col(start)) & (F.col("date") < F.col(end))).drop("_bin")
