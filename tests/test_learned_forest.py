@@ -51,3 +51,13 @@ def test_saved_forest_node_layout_is_pinned(spark):
         "impurityStats:array<double>,rawCount:bigint,gain:double,leftChild:int,rightChild:int,"
         "split:struct<featureIndex:int,leftCategoriesOrThreshold:array<double>,numCategories:int>>>"
     )
+
+
+def test_the_forest_does_not_depend_on_the_order_of_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 97 * 1.0 a", "id % 31 * 1.0 b", "id % 97 * 2.0 + id % 31 y")
+    fit = [
+        selection.fit_forest(df, num_trees=3, max_depth=3, predictors=["a", "b"], target="y")
+        for df in (rows.repartition(3, "a"), rows.repartition(5, "b"))
+    ]
+    scored = [m.transform(selection.assembled(rows, ["a", "b"])).orderBy("id").toPandas()["prediction"] for m in fit]
+    assert scored[0].nunique() > 3 and scored[0].sub(scored[1]).abs().max() < 1e-9
