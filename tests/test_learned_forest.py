@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tickwork.operators import forest
+from tickwork.operators import forest, forest_training
 from tickwork.operators.features import feature_table
 from tickwork.plans import bars, selection
 from tickwork.schema import PREDICTORS
@@ -61,3 +62,23 @@ def test_the_forest_does_not_depend_on_the_order_of_rows(spark):
     ]
     scored = [m.transform(selection.assembled(rows, ["a", "b"])).orderBy("id").toPandas()["prediction"] for m in fit]
     assert scored[0].nunique() > 3 and scored[0].sub(scored[1]).abs().max() < 1e-9
+
+
+@pytest.mark.parametrize("predictors", [2, 3])
+def test_sums_of_the_nodes_are_those_of_their_rows(predictors):
+    rng = np.random.default_rng(predictors)
+    codes = rng.integers(0, forest_training.BINS, (predictors, 500)).astype(np.uint8)
+    y, key = rng.normal(size=500), rng.integers(0, 2**63, 500).astype(np.uint64)
+    tree = forest_training.Tree()
+    left, right = tree.split(0, 1, 12)
+    lower = tree.split(left, 0, 20)
+    blocks = [(codes[:, part].tobytes(), y[part].tobytes(), key[part].tobytes()) for part in (slice(0, 90), slice(90, 500))]
+    wanted = [right, lower[0]]
+    sums = forest_training.sums_by_bin(blocks, {7: tree}, 0.5, {7: wanted}, predictors)[7]
+    expected = np.zeros((2, predictors, 2 * forest_training.BINS))
+    for row, times in enumerate(forest_training.bootstrap_weights(key, 7)):
+        at = right if codes[1, row] > 12 else lower[0] if codes[0, row] <= 20 else lower[1]
+        for f in range(predictors) if at in wanted else ():
+            cell = wanted.index(at) * forest_training.BINS + codes[f, row]
+            expected[:, f, cell] += times, times * (y[row] - 0.5)
+    assert sums == pytest.approx(expected, abs=1e-9)
