@@ -48,6 +48,17 @@ def test_null_cells_round_trip(spark):
     assert _same(read_symbol_csv(spark, path, df.schema), df)
 
 
+def test_clustered_rows_make_one_ascending_file_per_symbol(spark, tmp_path):
+    rows = [(s, f"2024-01-{d:02d}", float(d)) for d in (3, 1, 2) for s in ("AAA", "BBB", "CCC", "DDD")]
+    table = spark.createDataFrame(rows, "symbol string, date string, close double").withColumn("date", F.to_date("date"))
+    path = str(tmp_path / "csv")
+    write_symbol_csv(table.repartition(3, "symbol"), path, clustered=True)
+    lines = csv_lines(spark, path, table.schema).orderBy("symbol", "line").collect()
+    assert [(r.symbol, r.line, r.close) for r in lines] == [
+        (s, d, float(d)) for s in ("AAA", "BBB", "CCC", "DDD") for d in (1, 2, 3)
+    ]
+
+
 def test_an_export_replaces_the_last_one_as_a_whole(spark, tmp_path):
     location = str(tmp_path / "export")
     rows = [("AAA", "2024-01-02", 1.0), ("AAA", "2024-01-03", 2.0), ("BBB", "2024-01-02", 3.0)]
