@@ -82,3 +82,15 @@ def test_sums_of_the_nodes_are_those_of_their_rows(predictors):
             cell = wanted.index(at) * forest_training.BINS + codes[f, row]
             expected[:, f, cell] += times, times * (y[row] - 0.5)
     assert sums == pytest.approx(expected, abs=1e-9)
+
+
+def test_training_lets_the_jvm_compile_its_code(spark, monkeypatch):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before, used = spark.conf.get(key), []
+    for step in ("split_thresholds", "binned_rows", "grow"):
+        run = getattr(forest_training, step)
+        monkeypatch.setattr(forest_training, step, lambda *a, run=run: used.append(int(spark.conf.get(key))) or run(*a))
+    rows = spark.range(50).select(F.col("id").cast("double").alias("x"), (F.col("id") * 2.0).alias("y"))
+    selection.fit_forest(rows, num_trees=2, max_depth=2, predictors=["x"], target="y")
+    assert len(used) == 3 and max(used) <= 8000
+    assert spark.conf.get(key) == before
