@@ -59,3 +59,13 @@ def test_months_of_fetch_windows_are_not_broadcast(spark, odd):
     broadcast = [part.split("Exchange hashpartitioning")[0] for part in plan.split("BroadcastExchange")[1:]]
     assert broadcast and not any("Generate explode(sequence" in part for part in broadcast)
     assert "SortMergeJoin" in plan
+
+
+def test_feature_table_is_written_by_code_that_the_jvm_compiles(spark, monkeypatch):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before, used = spark.conf.get(key), []
+    monkeypatch.setattr(bars, "feature_rows", lambda *_: spark.range(1))
+    monkeypatch.setattr(bars, "write_table", lambda rows, path: used.append(int(spark.conf.get(key))) or rows)
+    bars.feature_table(spark, "unused")
+    assert len(used) == 1 and used[0] <= 8000
+    assert spark.conf.get(key) == before
