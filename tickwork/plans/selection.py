@@ -88,8 +88,10 @@ def reduce_features(features: DataFrame, ranking: DataFrame, k: int = TOP_K) ->
 
 
 def reduced_table_given_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranking = top_features_given_forest(spark, tables_dir)
-    return reduce_features(feature_table(spark, tables_dir), ranking)
+    """The top predictors under the saved forest, then close; the feature table is computed once for both steps."""
+    rows = feature_table(spark, tables_dir)
+    importance = forest.shap_importance_of_rows(rows, _given(spark, tables_dir), PREDICTORS)
+    return reduce_features(rows, forest.rank_features(importance, TOP_K))
 
 
 def sample_n(spark: SparkSession, tables_dir: str) -> DataFrame:
