@@ -94,3 +94,18 @@ def test_training_lets_the_jvm_compile_its_code(spark, monkeypatch):
     selection.fit_forest(rows, num_trees=2, max_depth=2, predictors=["x"], target="y")
     assert len(used) == 3 and max(used) <= 8000
     assert spark.conf.get(key) == before
+
+
+@pytest.mark.parametrize("largest_masked", [0, 255])
+def test_rows_find_their_nodes_in_small_and_large_trees(monkeypatch, largest_masked):
+    monkeypatch.setattr(forest_training, "MASKED_NODES", largest_masked)
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, forest_training.BINS, (2, 400)).astype(np.uint8)
+    tree = forest_training.Tree()
+    left, right = tree.split(0, 1, 12)
+    low, high = tree.split(left, 0, 20)
+    drawn = rng.random(400) < 0.6
+    rows, place = forest_training.places([right, low], tree, codes, drawn)
+    reached = np.where(codes[1] > 12, right, np.where(codes[0] <= 20, low, high))
+    expected = {(int(row), [right, low].index(reached[row])) for row in np.flatnonzero(drawn) if reached[row] != high}
+    assert len(rows) == len(expected) and set(zip(rows.tolist(), place.tolist())) == expected
