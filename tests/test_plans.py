@@ -2,7 +2,9 @@
 
 import contextlib
 import io
+import re
 
+from tickwork.operators import indicators
 from tickwork.plans import bars, refresh
 
 
@@ -69,3 +71,11 @@ def test_feature_table_is_written_by_code_that_the_jvm_compiles(spark, monkeypat
     bars.feature_table(spark, "unused")
     assert len(used) == 1 and used[0] <= 8000
     assert spark.conf.get(key) == before
+
+
+def test_more_bars_are_dealt_to_more_window_tasks(spark, odd, monkeypatch):
+    monkeypatch.setattr(indicators, "TASK_ROWS", 20)
+    tasks = bars.stored_history(spark, odd).count() // 20
+    assert tasks > 100
+    plan = bars.feature_rows(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(symbol#\d+, {tasks}\)", plan)

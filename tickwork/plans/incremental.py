@@ -12,15 +12,17 @@ from tickwork.sources.store import table_path, write_table
 
 
 def append_new_feature_rows(
-    spark: SparkSession, table: str, bars: DataFrame, staging: str, start: str = FEATURE_START, end: str = FEATURE_END
+    spark: SparkSession, table: str, bars: DataFrame, staging: str, start: str = FEATURE_START, end: str = FEATURE_END,
+    rows: int = 0,
 ) -> DataFrame:
     """Append to the feature table at ``table`` the rows dated after its last row per symbol.
 
     The new rows are first written to ``staging`` so that the append does not
-    re-read the table it is growing; the staged rows are returned.
+    re-read the table it is growing; the staged rows are returned. ``rows`` is about
+    how many ``bars`` there are.
     """
     existing = spark.read.parquet(table)
-    staged = write_table(extend_feature_table(existing, bars, start, end), staging)
+    staged = write_table(extend_feature_table(existing, bars, start, end, rows), staging)
     staged.write.mode("append").parquet(table)
     return staged
 
@@ -35,7 +37,7 @@ def nightly_refresh_features(spark: SparkSession, tables_dir: str, store: str |
     if run_dir is None:
         return spark.createDataFrame([], feature_schema(bars))
     changed = added.select("symbol").distinct()
-    features = feature_table(bars.join(changed, "symbol", "left_semi"), FEATURE_START, SCREEN_END)
+    features = feature_table(bars.join(changed, "symbol", "left_semi"), FEATURE_START, SCREEN_END, bars.count())
     return write_table(features.select(*FEATURE_TABLE_COLUMNS), table_path(run_dir, "features"))
 
 
